@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdmark.functions.money import absolute_change, percentage_change, round_cents
+from holdmark.functions.money import percentage_change, round_cents
 
 HOLDER_KEY = ("Client_Id", "Name", "Surname")
 
@@ -50,21 +50,28 @@ def client_totals(valued: DataFrame, holders: DataFrame) -> DataFrame:
     return regroup_by_holder(per_owner, holders, measures)
 
 
-def change_columns(base_total: Column, current_total: Column) -> dict[str, Column]:
-    """The report's rounded columns, from exact base and current totals."""
-    absolute = absolute_change(current_total, base_total)
-    return {
-        "Current_Market_Value": round_cents(current_total),
-        "Absolute_Assets_Value_Fluctuation": absolute,
-        "Percentage_Assets_Value_Fluctuation": percentage_change(absolute, base_total),
-    }
-
-
 def finish_report(totals: DataFrame, keys: Sequence[str] = HOLDER_KEY) -> DataFrame:
-    """Round exact totals into the published report, money as doubles."""
-    rounded = change_columns(F.col("Market_Value"), F.col("Current_Market_Value"))
-    return totals.select(
+    """Round exact totals into the published report, money as doubles.
+
+    The staged rounding is spread over successive projections, so each
+    intermediate (rounded total, absolute change) is computed once per row
+    and feeds the next step by reference.
+    """
+    rounded = totals.select(
+        *keys,
+        "Market_Value",
+        round_cents("Current_Market_Value").alias("Current_Market_Value"),
+    )
+    changed = rounded.withColumn(
+        "Absolute_Assets_Value_Fluctuation",
+        F.round(F.col("Current_Market_Value") - F.col("Market_Value"), 2),
+    )
+    return changed.select(
         *keys,
         F.col("Market_Value").cast("double").alias("Market_Value"),
-        *[c.cast("double").alias(name) for name, c in rounded.items()],
+        F.col("Current_Market_Value").cast("double").alias("Current_Market_Value"),
+        F.col("Absolute_Assets_Value_Fluctuation").cast("double").alias("Absolute_Assets_Value_Fluctuation"),
+        percentage_change("Absolute_Assets_Value_Fluctuation", "Market_Value")
+        .cast("double")
+        .alias("Percentage_Assets_Value_Fluctuation"),
     )
