@@ -109,7 +109,7 @@ def generate_quotes(
         F.date_format(F.date_sub(as_of_column(as_of), day.cast("int")), "yyyy-MM-dd").alias("Date"),
         (F.lit(BASE_PRICE) + day * step).cast("bigint").alias("Stock_Price"),
         _pick(NEWS_LABELS, uniform_int(seed, "news", "id", 0, len(NEWS_LABELS) - 1)).alias("News"),
-        F.format_string("%.4f", rate.cast("decimal(10,0)") / 10000).alias("Interest_Rate"),
+        F.format_string("%.4f", rate.cast("double") / 10000).alias("Interest_Rate"),
     )
 
 
