@@ -41,9 +41,13 @@ def parse_number(text: ColumnOrName) -> Column:
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
-    """Date from exact ``yyyy-MM-dd`` text naming a real day, after trimming spaces."""
+    """Date from exact ``yyyy-MM-dd`` text naming a real day, after trimming spaces.
+
+    The pattern fixes the form; the cast rejects impossible days such as
+    ``2021-02-30``.  A plain cast is much cheaper than a formatter-based parse.
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE), t.try_cast(T.DateType()))
 
 
 def to_date_value(as_of: DateLike) -> Optional[dt.date]:

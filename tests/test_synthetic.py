@@ -46,3 +46,21 @@ def test_holdings_ranges_and_partition_independence(spark):
     days = {(AS_OF - dt.date.fromisoformat(r.Date_Market_Value)).days for r in rows}
     assert min(days) == 1 and max(days) == 30
     assert one.where(F.col("Date_Market_Value") < (AS_OF - dt.timedelta(days=29)).isoformat()).count() > 0
+
+
+def test_generated_report_matches_report_over_written_rows(spark, data_root, tmp_path):
+    import os
+
+    from holdmark import Rates, fluctuation_report, jobs, type_holdings
+    from holdmark.sources import tables
+
+    folder = os.path.join(data_root, "sf0.001")
+    path = str(tmp_path / "generated")
+    jobs.generate_holdings(spark, folder).write.parquet(path)
+    holdings = type_holdings(spark.read.parquet(path))
+    expected = fluctuation_report(
+        tables.read_holders(spark, folder), holdings, tables.read_quotes(spark, folder), jobs.REPORTING_DATE, Rates()
+    )
+    got = jobs.generated_report(spark, folder)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
