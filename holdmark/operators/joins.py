@@ -5,13 +5,15 @@ valuation day on ``Date_Market_Value = Date``.  Both joins are plain inner
 joins: NULL keys never match, repeated keys on either side multiply rows,
 and a holding without owner or without a quote on its exact day drops out.
 
+The owner join must bring each holding together with its holder rows.  A
+nominee owner may hold a large share of all holdings, so the join splits
+such hot owners over several tasks (see :mod:`holdmark.operators.skew`)
+instead of sending all their holdings to one task.
+
 The quote side is one row per quoted day and stays small however many
 holdings there are, so Spark's size-checked broadcast (the static estimate,
 and AQE's runtime statistics) turns that join into a map-side hash join;
-beyond the threshold Spark falls back to a sort-merge join on its own.  The
-owner join is left to Spark as well: at scale it is a sort-merge join, and
-AQE's skew handling splits the partition of a nominee owner that holds a
-large share of all holdings.
+beyond the threshold Spark falls back to a sort-merge join on its own.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdmark.operators.skew import split_hot_join
+
 
 def attach_owner(holdings: DataFrame, holders: DataFrame) -> DataFrame:
     """Each holding paired with every holder row whose ``Id`` equals its ``Client_Id``.
@@ -27,7 +31,7 @@ def attach_owner(holdings: DataFrame, holders: DataFrame) -> DataFrame:
     Date_Market_Value`` with the holding's columns as given.
     """
     owners = holders.select(F.col("Id").alias("_owner_id"), "Name", "Surname")
-    joined = holdings.join(owners, holdings["Client_Id"] == owners["_owner_id"], "inner")
+    joined = split_hot_join(holdings, owners, "Client_Id", "_owner_id", "inner")
     return joined.select(
         F.col("Id").alias("Asset_Id"),
         "Client_Id",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import parse_iso_date
+from holdmark.operators.skew import split_hot_join
 from holdmark.schemas import KNOWN_KINDS
 
 NO_OWNER = "no_owner"
@@ -28,16 +29,16 @@ def dropped_holdings(holders: DataFrame, holdings: DataFrame, quotes: DataFrame)
     owner id), ``no_date`` (valuation date NULL or malformed), ``no_quote``
     (no quote row on that day).  Every holding lands either here or among
     the valued holdings.  Both lookups are against de-duplicated key sets,
-    so they never multiply a holding.
+    so they never multiply a holding; the owner lookup splits hot owners
+    and keeps holdings without an owner id out of the shuffle.
     """
     owner_ids = holders.select(F.col("Id").alias("_owner_id")).distinct()
     quote_days = (
         quotes.select(F.col("Date").alias("_quote_day")).where(F.col("_quote_day").isNotNull()).distinct()
     )
     typed = holdings.withColumn("_day", parse_iso_date("Date_Market_Value"))
-    looked_up = typed.join(owner_ids, typed["Client_Id"] == owner_ids["_owner_id"], "left").join(
-        quote_days, F.col("_day") == quote_days["_quote_day"], "left"
-    )
+    owned = split_hot_join(typed, owner_ids, "Client_Id", "_owner_id", "left")
+    looked_up = owned.join(quote_days, F.col("_day") == quote_days["_quote_day"], "left")
     reason = (
         F.when(F.col("_owner_id").isNull(), F.lit(NO_OWNER))
         .when(F.col("_day").isNull(), F.lit(NO_DATE))
