@@ -67,8 +67,8 @@ def report_etl(
     )
 
 
-def main(argv: Optional[Sequence[str]] = None) -> None:
-    """Command-line entry point; the session comes from ``spark-submit``."""
+def parse_args(argv: Optional[Sequence[str]] = None) -> argparse.Namespace:
+    """Command-line arguments of the batch job."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--holders", required=True, help="holders CSV file or folder")
     parser.add_argument("--holdings", required=True, help="holdings CSV file or folder")
@@ -82,7 +82,12 @@ def main(argv: Optional[Sequence[str]] = None) -> None:
         action="store_true",
         help="parse quoted line ends inside holdings fields (one task per file)",
     )
-    args = parser.parse_args(argv)
+    return parser.parse_args(argv)
+
+
+def main(argv: Optional[Sequence[str]] = None) -> None:
+    """Command-line entry point; the session comes from ``spark-submit``."""
+    args = parse_args(argv)
     spark = SparkSession.builder.appName("holdmark-report").getOrCreate()
     try:
         report_etl(

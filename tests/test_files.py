@@ -135,3 +135,25 @@ def test_report_etl_end_to_end_and_rerun(spark, tmp_path, newline):
     assertDataFrameEqual(read_report(spark, out), spark.createDataFrame(GOLDEN_REPORT, REPORT), rtol=0, atol=0)
     dropped = spark.read.option("header", True).csv(out + "_dropped").collect()
     assert [(r.Id, r.Reason) for r in dropped] == [("2", "no_quote")]
+
+
+def test_columns_bind_by_position_not_header_names(spark, tmp_path):
+    path = write(tmp_path, "renamed.csv", "number,first,last\n5,Ana,Lee\n")
+    assert [tuple(r) for r in read_holders_csv(spark, path).collect()] == [(5, "Ana", "Lee")]
+
+
+def test_batch_job_arguments():
+    from holdmark.plans.etl import parse_args
+
+    args = parse_args(["--holders", "h", "--holdings", "a", "--quotes", "q", "--config", "c", "--output", "o"])
+    assert (args.as_of, args.dropped, args.holdings_multi_line) == (None, None, False)
+    args = parse_args(["--holders", "h", "--holdings", "a", "--quotes", "q", "--config", "c", "--output", "o",
+                       "--as-of", "2022-12-12", "--dropped", "d", "--holdings-multi-line"])
+    assert (args.as_of, args.dropped, args.holdings_multi_line) == ("2022-12-12", "d", True)
+
+
+def test_stream_report_before_first_batch_is_empty(spark, tmp_path):
+    from holdmark.streaming.report_stream import stream_report
+
+    holders = spark.createDataFrame([(1, "A", "B")], "Id bigint, Name string, Surname string")
+    assert stream_report(spark, str(tmp_path / "nothing-yet"), holders).count() == 0
