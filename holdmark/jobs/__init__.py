@@ -217,6 +217,16 @@ def generate_holdings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def generate_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic holders as the folder's holders table has rows.
+
+    Names come from the default word lists; with more holders than name
+    pairs, pairs repeat in a seeded order.
+    """
+    holder_rows = tables.read_holders(spark, folder).count()
+    return synthetic.generate_holders(spark, holder_rows, GENERATOR_SEED, allow_repeats=True)
+
+
 def generated_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report over synthetic holdings generated against the folder's holders and quotes."""
     holders = tables.read_holders(spark, folder)
