@@ -12,8 +12,14 @@ copied into every bucket; the join then matches on the key and the bucket.
 
 Every bucket holds all of the key's small-side rows, so whichever bucket a
 large-side row lands in it meets exactly the partners a plain join would
-give it: the result equals the plain join row for row.  That also makes the
-random bucket choice safe when a lost task is recomputed.
+give it: the result equals the plain join row for row.
+
+The bucket is drawn per row from a seeded generator, so exact copies of one
+row spread too.  The draw depends on the row's position in its input
+partition; when the large side is read from files, as in every job of this
+library, a recomputed task sees the same rows in the same order and draws
+the same buckets.  A large side that comes straight out of a shuffle should
+be checkpointed first, so that a retried task cannot draw differently.
 """
 
 from __future__ import annotations
