@@ -157,6 +157,12 @@ def fluctuation_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_plan.fluctuation_report(holders, holdings, quotes, REPORTING_DATE, Rates())
 
 
+def report_by_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder row and asset kind: base total, revalued total, absolute and percentage change."""
+    holders, holdings, quotes = _inputs(spark, folder)
+    return report_plan.fluctuation_report_by_kind(holders, holdings, quotes, REPORTING_DATE, Rates())
+
+
 def fluctuation_report_series(spark: SparkSession, folder: str) -> DataFrame:
     """The report for each month end of 2022 up to November and for the reporting date."""
     holders, holdings, quotes = _inputs(spark, folder)

@@ -29,25 +29,28 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
     return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def regroup_by_holder(per_owner: DataFrame, holders: DataFrame, measures: Sequence[str]) -> DataFrame:
+def regroup_by_holder(
+    per_owner: DataFrame, holders: DataFrame, measures: Sequence[str], extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Move per-owner sums onto holder rows and sum them per ``(Client_Id, Name, Surname)``.
 
-    Owners without a holder row drop out, as do holder rows without sums.
+    ``extra_keys`` (columns of ``per_owner``) refine the groups.  Owners
+    without a holder row drop out, as do holder rows without sums.
     """
     owners = holders.select(F.col("Id").alias("_owner_id"), "Name", "Surname")
     joined = per_owner.join(owners, per_owner["Client_Id"] == owners["_owner_id"], "inner")
-    return sum_by(joined, HOLDER_KEY, measures)
+    return sum_by(joined, (*HOLDER_KEY, *extra_keys), measures)
 
 
-def client_totals(valued: DataFrame, holders: DataFrame) -> DataFrame:
-    """Unrounded base and current totals per holder row.
+def client_totals(valued: DataFrame, holders: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Unrounded base and current totals per holder row (and per ``extra_keys``).
 
     ``valued`` has ``Client_Id``, ``Market_Value`` (base) and
     ``Current_Market_Value`` per holding, before any owner join.
     """
     measures = ("Market_Value", "Current_Market_Value")
-    per_owner = sum_by(valued.where(F.col("Client_Id").isNotNull()), ["Client_Id"], measures)
-    return regroup_by_holder(per_owner, holders, measures)
+    per_owner = sum_by(valued.where(F.col("Client_Id").isNotNull()), ["Client_Id", *extra_keys], measures)
+    return regroup_by_holder(per_owner, holders, measures, extra_keys)
 
 
 def finish_report(totals: DataFrame, keys: Sequence[str] = HOLDER_KEY) -> DataFrame:

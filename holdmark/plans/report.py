@@ -94,6 +94,23 @@ def fluctuation_report(
     return finish_report(report_totals(holders, holdings, quotes, as_of, rates))
 
 
+def fluctuation_report_by_kind(
+    holders: DataFrame,
+    holdings: DataFrame,
+    quotes: DataFrame,
+    as_of: DateLike = None,
+    rates: Rates = Rates(),
+) -> DataFrame:
+    """The report broken down by asset kind: one row per holder row and kind text.
+
+    The rows of one holder add up to that holder's report row before
+    rounding.  Kinds are the delivered text, so an unknown kind gets its own
+    row, with a base total and no current value.
+    """
+    totals = client_totals(valued_rows(holdings, quotes, as_of, rates), holders, ("Asset",))
+    return finish_report(totals, (*HOLDER_KEY, "Asset"))
+
+
 # Per-owner sufficient statistics for revaluing at many dates at once.  For a
 # rate kind k with signed rate r, a holding of base b valued on day d is worth
 # b * (1 + r * (A - d)) on day A, so the owner's current total is
