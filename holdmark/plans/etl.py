@@ -21,6 +21,7 @@ from __future__ import annotations
 import argparse
 from typing import Optional, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from holdmark.functions.parsing import DateLike, to_date_value
@@ -57,14 +58,21 @@ def report_etl(
     rates = load_rates(spark, config_path)
     day = to_date_value(as_of)
     holders = read_holders_csv(spark, holders_path)
-    raw_holdings = read_holdings_csv(spark, holdings_path, multi_line=holdings_multi_line)
-    quotes = type_quotes(read_quotes_json(spark, quotes_path))
-    report = fluctuation_report(holders, type_holdings(raw_holdings), quotes, day, rates)
-    write_report(report, output_path)
-    write_report(
-        dropped_holdings(holders, raw_holdings, quotes),
-        dropped_path or f"{output_path.rstrip('/')}_dropped",
+    # Both outputs read the holdings; parse the text once and keep the rows on
+    # executor disk (a lost block is parsed again from the files).
+    raw_holdings = read_holdings_csv(spark, holdings_path, multi_line=holdings_multi_line).persist(
+        StorageLevel.DISK_ONLY
     )
+    try:
+        quotes = type_quotes(read_quotes_json(spark, quotes_path))
+        report = fluctuation_report(holders, type_holdings(raw_holdings), quotes, day, rates)
+        write_report(report, output_path)
+        write_report(
+            dropped_holdings(holders, raw_holdings, quotes),
+            dropped_path or f"{output_path.rstrip('/')}_dropped",
+        )
+    finally:
+        raw_holdings.unpersist()
 
 
 def parse_args(argv: Optional[Sequence[str]] = None) -> argparse.Namespace:
