@@ -8,6 +8,7 @@ from pyspark.testing import assertDataFrameEqual, assertSchemaEqual
 from holdmark import Rates, fluctuation_report, type_holdings, type_quotes
 from holdmark.schemas import REPORT
 
+# Made-up holders, holdings and quotes for the test; the expected report was worked out by hand.
 GOLDEN_HOLDERS = [(1, "Michael", "Murphy"), (2, "Oliver", "Johnson"), (3, "James", "Williams"), (4, "Harry", "Adams")]
 GOLDEN_HOLDINGS = [
     (1, 2, "Stocks", "", "2022-12-06"),

@@ -13,6 +13,7 @@ def values(spark, texts, fn):
 
 
 def test_amounts(spark):
+    # Made-up values, including deliberately malformed ones.
     texts = ["19.99", " 4500", "-150", "25925 ", "+7", "5.", ".5", "", None, "n/a", "1,250", "€300",
              "1 200", "NULL", "12.5.1", "approx 500", "--", "1e5", " 100", "99999999999999999999"]
     expected = [Decimal("19.99"), Decimal(4500), Decimal(-150), Decimal(25925), Decimal(7), Decimal(5),
@@ -27,6 +28,7 @@ def test_rates_as_doubles(spark):
 
 
 def test_iso_dates(spark):
+    # Made-up dates, including deliberately malformed ones.
     texts = ["2022-12-11", " 2022-12-09", "2022-11-22 ", "2020-02-29", "2021-02-30", "2022-13-01", "2022-3-5",
              "12/06/2022", "20220315", "31-01-2020", "2019/07/04", "unknown", "", None]
     expected = [dt.date(2022, 12, 11), dt.date(2022, 12, 9), dt.date(2022, 11, 22), dt.date(2020, 2, 29)] + [None] * 10
