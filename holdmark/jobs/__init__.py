@@ -19,6 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdmark.functions import valuation
+from holdmark.functions.parsing import as_of_column
 from holdmark.operators import aggregation, joins, pricing, quality
 from holdmark.operators.typing import type_holdings
 from holdmark.plans import report as report_plan
@@ -28,7 +30,7 @@ from holdmark.sources.storage import new_work_path
 
 # Reporting date of the delivered table snapshot.
 REPORTING_DATE = dt.date(2022, 12, 12)
-# Seed of the synthetic holdings job.
+# Seed of the synthetic data jobs.
 GENERATOR_SEED = 42
 
 
@@ -95,11 +97,8 @@ def current_price(spark: SparkSession, folder: str) -> DataFrame:
 def days_held(spark: SparkSession, folder: str) -> DataFrame:
     """Signed days from each holding's valuation date to the reporting date."""
     holdings = tables.read_holdings(spark, folder)
-    return holdings.select(
-        "Id",
-        "Date_Market_Value",
-        F.datediff(F.lit(REPORTING_DATE), F.col("Date_Market_Value")).alias("Days"),
-    )
+    days = valuation.days_held(as_of_column(REPORTING_DATE), "Date_Market_Value")
+    return holdings.select("Id", "Date_Market_Value", days.alias("Days"))
 
 
 def _valued(spark: SparkSession, folder: str) -> DataFrame:
