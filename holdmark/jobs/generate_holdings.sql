@@ -1,19 +1,20 @@
--- Synthetic holdings 1..n (n = rows of holdings), seed 42, as of 2022-12-12; draws are
--- the first 15 hex digits of md5('<seed>:<tag>:<id>') reduced modulo the range size.
+-- Synthetic holdings 1..n (n = rows of holdings), seed 42, as of 2022-12-12.  Each row's digest
+-- is md5('42:<id>'); the draws read hex digits 1-15 (owner), 16-17 (kind), 18-25 (value) and
+-- 26-32 (days back), each reduced modulo the size of its range.
 WITH bounds AS (
     SELECT (SELECT count(*) FROM holdings) AS n,
            (SELECT count(*) FROM holders) AS h,
            (SELECT count(*) FROM stock_quotes) AS d
 ),
 ids AS (
-    SELECT i.range AS id, b.h, b.d FROM bounds b, range(1, b.n + 1) i
+    SELECT i.range AS id, md5('42:' || i.range) AS digest, b.h, b.d FROM bounds b, range(1, b.n + 1) i
 ),
 drawn AS (
     SELECT id,
-           1 + (('0x' || substr(md5('42:owner:' || id), 1, 15))::BIGINT % h) AS Client_Id,
-           ['Stocks', 'Savings', 'Cars', 'Property'][1 + (('0x' || substr(md5('42:kind:' || id), 1, 15))::BIGINT % 4)] AS Asset,
-           100 + (('0x' || substr(md5('42:value:' || id), 1, 15))::BIGINT % 99901) AS Value,
-           1 + (('0x' || substr(md5('42:day:' || id), 1, 15))::BIGINT % d) AS Back
+           1 + (('0x' || substr(digest, 1, 15))::BIGINT % h) AS Client_Id,
+           ['Stocks', 'Savings', 'Cars', 'Property'][1 + (('0x' || substr(digest, 16, 2))::BIGINT % 4)] AS Asset,
+           100 + (('0x' || substr(digest, 18, 8))::BIGINT % 99901) AS Value,
+           1 + (('0x' || substr(digest, 26, 7))::BIGINT % d) AS Back
     FROM ids
 )
 SELECT id AS Id, Client_Id, Asset,

@@ -15,7 +15,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdmark.functions.hashing import uniform_int
+from holdmark.functions.hashing import row_digest, uniform_slice
 from holdmark.functions.parsing import DateLike, as_of_column
 from holdmark.schemas import KNOWN_KINDS, STOCKS
 
@@ -99,16 +99,17 @@ def generate_quotes(
     ``Interest_Rate`` as text.
     """
     day = F.col("id") - 1
-    step = uniform_int(seed, "price", "id", -PRICE_STEP, PRICE_STEP)
-    rate = BASE_RATE_TEN_THOUSANDTHS + uniform_int(
-        seed, "rate", "id", -RATE_SPREAD_TEN_THOUSANDTHS, RATE_SPREAD_TEN_THOUSANDTHS
+    digest = row_digest(seed, "id")
+    step = uniform_slice(digest, 1, 8, -PRICE_STEP, PRICE_STEP)
+    rate = BASE_RATE_TEN_THOUSANDTHS + uniform_slice(
+        digest, 11, 8, -RATE_SPREAD_TEN_THOUSANDTHS, RATE_SPREAD_TEN_THOUSANDTHS
     )
     # spark.range yields ids in order across its partitions, so the rows come
     # out newest first without a sort.
     return _ids(spark, n, rows_per_partition).select(
         F.date_format(F.date_sub(as_of_column(as_of), day.cast("int")), "yyyy-MM-dd").alias("Date"),
         (F.lit(BASE_PRICE) + day * step).cast("bigint").alias("Stock_Price"),
-        _pick(NEWS_LABELS, uniform_int(seed, "news", "id", 0, len(NEWS_LABELS) - 1)).alias("News"),
+        _pick(NEWS_LABELS, uniform_slice(digest, 9, 2, 0, len(NEWS_LABELS) - 1)).alias("News"),
         F.format_string("%.4f", rate.cast("double") / 10000).alias("Interest_Rate"),
     )
 
@@ -130,16 +131,20 @@ def generate_holdings(
     ``Date_Market_Value`` is ``as_of`` minus ``U{1..d}`` days with ``d`` the
     number of quote rows, as ``yyyy-MM-dd`` text.  The farthest day lies one
     past a ``d``-day series ending on ``as_of``, so about ``1/d`` of the
-    holdings find no quote, as in the delivered data.
+    holdings find no quote, as in the delivered data.  The draws read hex
+    digits 1-15 (owner), 16-17 (kind), 18-25 (value) and 26-32 (day) of the
+    row's digest.
     """
     h = holders.select(F.count(F.lit(1))).scalar()
     d = quotes.select(F.count(F.lit(1))).scalar()
-    kind = _pick(KNOWN_KINDS, uniform_int(seed, "kind", "id", 0, len(KNOWN_KINDS) - 1))
-    value = uniform_int(seed, "value", "id", MIN_VALUE, MAX_VALUE).cast("string")
-    back = uniform_int(seed, "day", "id", 1, d)
+    # One digest per row; draws read disjoint slices of its 32 hex digits.
+    digest = row_digest(seed, "id")
+    kind = _pick(KNOWN_KINDS, uniform_slice(digest, 16, 2, 0, len(KNOWN_KINDS) - 1))
+    value = uniform_slice(digest, 18, 8, MIN_VALUE, MAX_VALUE).cast("string")
+    back = uniform_slice(digest, 26, 7, 1, d)
     return _ids(spark, n, rows_per_partition).select(
         F.col("id").alias("Id"),
-        uniform_int(seed, "owner", "id", 1, h).alias("Client_Id"),
+        uniform_slice(digest, 1, 15, 1, h).alias("Client_Id"),
         kind.alias("Asset"),
         F.when(kind != STOCKS, value).alias("Market_Value"),
         F.date_format(F.date_sub(as_of_column(as_of), back.cast("int")), "yyyy-MM-dd").alias(
