@@ -197,6 +197,12 @@ def duplicate_quote_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_quote_dates(tables.read_quotes(spark, folder))
 
 
+def holder_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder row: valued holdings, unknown-kind ones, and holdings dropped for date or quote."""
+    holders, holdings, quotes = _inputs(spark, folder)
+    return quality.holder_summary(holders, holdings, quotes)
+
+
 def unknown_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Kind texts the valuation does not know, with their holding counts."""
     return quality.unknown_kinds(tables.read_raw_holdings(spark, folder))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import parse_iso_date
+from holdmark.operators.aggregation import regroup_by_holder, sum_by
 from holdmark.operators.skew import split_hot_join
 from holdmark.schemas import KNOWN_KINDS
 
@@ -88,3 +89,39 @@ def unknown_kinds(holdings: DataFrame) -> DataFrame:
         .groupBy("Asset")
         .agg(F.count(F.lit(1)).alias("Row_Count"))
     )
+
+
+SUMMARY_COUNTS = ("Valued_Holdings", "Unknown_Kind_Holdings", "No_Date_Holdings", "No_Quote_Holdings")
+
+
+def holder_summary(holders: DataFrame, holdings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per holder row, how much of its report total rests on data problems.
+
+    ``holdings`` and ``quotes`` are typed.  For every holder row whose owner
+    id has holdings: ``Valued_Holdings`` counts the valued rows behind its
+    report row (a holding counts once per quote row of its day, as in the
+    report), ``Unknown_Kind_Holdings`` those of them whose kind is not one of
+    the four, ``No_Date_Holdings`` the holdings without a valid valuation
+    date and ``No_Quote_Holdings`` those whose day has no quote.  Counts are
+    summed per owner id before they meet the holder rows, like the report.
+    """
+    quotes_per_day = (
+        quotes.where(F.col("Date").isNotNull())
+        .groupBy(F.col("Date").alias("_quote_day"))
+        .agg(F.count(F.lit(1)).alias("_quotes"))
+    )
+    owned = holdings.where(F.col("Client_Id").isNotNull())
+    looked_up = owned.join(quotes_per_day, owned["Date_Market_Value"] == quotes_per_day["_quote_day"], "left")
+    quotes_that_day = F.coalesce(F.col("_quotes"), F.lit(0))
+    known = F.coalesce(F.col("Asset").isin(*KNOWN_KINDS), F.lit(False))
+    flags = looked_up.select(
+        "Client_Id",
+        quotes_that_day.alias("Valued_Holdings"),
+        F.when(~known, quotes_that_day).otherwise(F.lit(0)).alias("Unknown_Kind_Holdings"),
+        F.when(F.col("Date_Market_Value").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("No_Date_Holdings"),
+        F.when(F.col("Date_Market_Value").isNotNull() & (quotes_that_day == 0), F.lit(1))
+        .otherwise(F.lit(0))
+        .alias("No_Quote_Holdings"),
+    )
+    per_owner = sum_by(flags, ["Client_Id"], SUMMARY_COUNTS)
+    return regroup_by_holder(per_owner, holders, SUMMARY_COUNTS)

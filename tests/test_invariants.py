@@ -41,3 +41,16 @@ def test_zero_rates_keep_non_stock_values(spark, data_root):
         & (F.abs(F.col("Current_Market_Value") - F.round(F.col("Market_Value"), 2)) > 1e-9)
     )
     assert report.count() > 0 and changed.count() == 0
+
+
+def test_holder_summary_counts_every_valued_row(spark, data_root):
+    from holdmark.operators.quality import holder_summary
+    from holdmark.plans.report import valued_holdings
+
+    folder = os.path.join(data_root, "odd")
+    holders, holdings, quotes = tables.read_holders(spark, folder), tables.read_holdings(spark, folder), tables.read_quotes(spark, folder)
+    summary = holder_summary(holders, holdings, quotes)
+    valued = valued_holdings(holders, holdings, quotes, "2022-12-12")
+    assert summary.select(F.sum("Valued_Holdings")).first()[0] == valued.count()
+    unknown = valued.where(~F.coalesce(F.col("Asset").isin("Stocks", "Savings", "Cars", "Property"), F.lit(False)))
+    assert summary.select(F.sum("Unknown_Kind_Holdings")).first()[0] == unknown.count()
