@@ -9,12 +9,18 @@ Spark's own expressions.
 """
 
 from holdmark.operators.typing import type_holdings, type_quotes
-from holdmark.plans.report import fluctuation_report, fluctuation_report_series, valued_holdings
+from holdmark.plans.report import (
+    fluctuation_report,
+    fluctuation_report_by_kind,
+    fluctuation_report_series,
+    valued_holdings,
+)
 from holdmark.rates import Rates
 
 __all__ = [
     "Rates",
     "fluctuation_report",
+    "fluctuation_report_by_kind",
     "fluctuation_report_series",
     "type_holdings",
     "type_quotes",
