@@ -157,3 +157,22 @@ def test_stream_report_before_first_batch_is_empty(spark, tmp_path):
 
     holders = spark.createDataFrame([(1, "A", "B")], "Id bigint, Name string, Surname string")
     assert stream_report(spark, str(tmp_path / "nothing-yet"), holders).count() == 0
+
+
+def test_batch_job_command_line(spark, tmp_path):
+    import subprocess
+    import sys
+
+    holders, holdings, quotes, config = golden_files(tmp_path, "\n")
+    out = str(tmp_path / "cli-out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = os.path.join(root, "holdmark", "plans", "etl.py")
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, script, "--holders", holders, "--holdings", holdings, "--quotes", quotes,
+         "--config", config, "--output", out, "--as-of", "2022-12-12"],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assertDataFrameEqual(read_report(spark, out), spark.createDataFrame(GOLDEN_REPORT, REPORT), rtol=0, atol=0)
+    assert spark.read.option("header", True).csv(out + "_dropped").count() == 1
