@@ -161,21 +161,23 @@ def fluctuation_report_series(
     as_of_day = F.unix_date(F.col("_date.As_Of"))
     price = F.col("_date.Price").cast(AMOUNT)
 
+    # Stocks are worth today's price each; they count as valued only when
+    # there is a price.  Rate kinds count when their base is known.
     n_stocks = F.coalesce(F.col("_n_stocks"), F.lit(0))
-    current = (n_stocks * price).cast(VALUE)
-    valued = F.when(price.isNotNull(), n_stocks).otherwise(F.lit(0))
-    current = F.when(price.isNotNull(), current).otherwise(F.lit(0).cast(VALUE))
+    current = F.when(price.isNotNull(), (n_stocks * price).cast(VALUE)).otherwise(F.lit(0).cast(VALUE))
+    valued_count = F.when(price.isNotNull(), n_stocks).otherwise(F.lit(0))
     for kind, rate in signed_rates(rates).items():
         s0 = F.coalesce(F.col(f"_s0_{kind}"), F.lit(0).cast(AMOUNT))
         s1 = F.coalesce(F.col(f"_s1_{kind}"), F.lit(0))
-        day_weighted = (s0 * as_of_day - s1).cast("decimal(29,6)")
-        moved = (s0.cast(VALUE) + (rate_literal(rate) * day_weighted).cast(VALUE)).cast(VALUE)
+        # A * S0 - S1 is the sum of base * days as of this date.
+        base_days = (s0 * as_of_day - s1).cast("decimal(29,6)")
+        moved = (s0.cast(VALUE) + (rate_literal(rate) * base_days).cast(VALUE)).cast(VALUE)
         current = (current + moved).cast(VALUE)
-        valued = valued + F.coalesce(F.col(f"_n_{kind}"), F.lit(0))
+        valued_count = valued_count + F.coalesce(F.col(f"_n_{kind}"), F.lit(0))
     evaluated = dated.select(
         F.col("_date.As_Of").alias("As_Of"),
         *HOLDER_KEY,
         "Market_Value",
-        F.when(valued > 0, current).alias("Current_Market_Value"),
+        F.when(valued_count > 0, current).alias("Current_Market_Value"),
     )
     return finish_report(evaluated, ("As_Of", *HOLDER_KEY))
