@@ -176,3 +176,9 @@ def test_batch_job_command_line(spark, tmp_path):
     assert done.returncode == 0, done.stderr[-2000:]
     assertDataFrameEqual(read_report(spark, out), spark.createDataFrame(GOLDEN_REPORT, REPORT), rtol=0, atol=0)
     assert spark.read.option("header", True).csv(out + "_dropped").count() == 1
+
+
+def test_empty_report_writes_a_readable_folder(spark, tmp_path):
+    out = str(tmp_path / "empty")
+    write_report(spark.createDataFrame([], REPORT), out)
+    assert read_report(spark, out).count() == 0
