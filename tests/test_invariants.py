@@ -54,3 +54,18 @@ def test_holder_summary_counts_every_valued_row(spark, data_root):
     assert summary.select(F.sum("Valued_Holdings")).first()[0] == valued.count()
     unknown = valued.where(~F.coalesce(F.col("Asset").isin("Stocks", "Savings", "Cars", "Property"), F.lit(False)))
     assert summary.select(F.sum("Unknown_Kind_Holdings")).first()[0] == unknown.count()
+
+
+def test_summing_per_owner_before_the_holder_join_equals_the_naive_plan(spark, data_root):
+    from holdmark.plans.report import report_totals, valued_holdings
+
+    folder = os.path.join(data_root, "odd")
+    holders, holdings, quotes = tables.read_holders(spark, folder), tables.read_holdings(spark, folder), tables.read_quotes(spark, folder)
+    fast = report_totals(holders, holdings, quotes, "2022-12-12")
+    naive = (
+        valued_holdings(holders, holdings, quotes, "2022-12-12")
+        .groupBy("Client_Id", "Name", "Surname")
+        .agg(F.sum("Market_Value").alias("Market_Value"), F.sum("Current_Market_Value").alias("Current_Market_Value"))
+    )
+    assert fast.count() == naive.count() > 0
+    assert fast.exceptAll(naive).count() == 0 and naive.exceptAll(fast).count() == 0
