@@ -24,14 +24,19 @@ from pyspark.sql import functions as F
 from holdmark.operators.skew import split_hot_join
 
 
-def attach_owner(holdings: DataFrame, holders: DataFrame) -> DataFrame:
+def attach_owner(holdings: DataFrame, holders: DataFrame, split_hot_owners: bool = True) -> DataFrame:
     """Each holding paired with every holder row whose ``Id`` equals its ``Client_Id``.
 
     Returns ``Asset_Id, Client_Id, Name, Surname, Asset, Market_Value,
-    Date_Market_Value`` with the holding's columns as given.
+    Date_Market_Value`` with the holding's columns as given.  With
+    ``split_hot_owners`` off the join is a plain equi-join, which saves the
+    hot-owner count when the owners are known not to be skewed.
     """
     owners = holders.select(F.col("Id").alias("_owner_id"), "Name", "Surname")
-    joined = split_hot_join(holdings, owners, "Client_Id", "_owner_id", "inner")
+    if split_hot_owners:
+        joined = split_hot_join(holdings, owners, "Client_Id", "_owner_id", "inner")
+    else:
+        joined = holdings.join(owners, holdings["Client_Id"] == owners["_owner_id"], "inner")
     return joined.select(
         F.col("Id").alias("Asset_Id"),
         "Client_Id",
@@ -54,9 +59,11 @@ def attach_price(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     return joined.drop("_quote_day")
 
 
-def project_holdings(holdings: DataFrame, holders: DataFrame, quotes: DataFrame) -> DataFrame:
+def project_holdings(
+    holdings: DataFrame, holders: DataFrame, quotes: DataFrame, split_hot_owners: bool = True
+) -> DataFrame:
     """Owner join then price join, narrowed to the columns the valuation needs."""
-    owned = attach_owner(holdings, holders)
+    owned = attach_owner(holdings, holders, split_hot_owners)
     priced = attach_price(owned, quotes)
     return priced.select(
         "Name",

@@ -22,7 +22,9 @@ NO_DATE = "no_date"
 NO_QUOTE = "no_quote"
 
 
-def dropped_holdings(holders: DataFrame, holdings: DataFrame, quotes: DataFrame) -> DataFrame:
+def dropped_holdings(
+    holders: DataFrame, holdings: DataFrame, quotes: DataFrame, split_hot_owners: bool = True
+) -> DataFrame:
     """Holdings that yield no valued row, each with the first reason it drops.
 
     ``holdings`` is as delivered (text value and date, kept in the output);
@@ -38,7 +40,10 @@ def dropped_holdings(holders: DataFrame, holdings: DataFrame, quotes: DataFrame)
         quotes.select(F.col("Date").alias("_quote_day")).where(F.col("_quote_day").isNotNull()).distinct()
     )
     typed = holdings.withColumn("_day", parse_iso_date("Date_Market_Value"))
-    owned = split_hot_join(typed, owner_ids, "Client_Id", "_owner_id", "left")
+    if split_hot_owners:
+        owned = split_hot_join(typed, owner_ids, "Client_Id", "_owner_id", "left")
+    else:
+        owned = typed.join(owner_ids, typed["Client_Id"] == owner_ids["_owner_id"], "left")
     looked_up = owned.join(quote_days, F.col("_day") == quote_days["_quote_day"], "left")
     reason = (
         F.when(F.col("_owner_id").isNull(), F.lit(NO_OWNER))

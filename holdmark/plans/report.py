@@ -51,9 +51,10 @@ def valued_holdings(
     quotes: DataFrame,
     as_of: DateLike = None,
     rates: Rates = Rates(),
+    split_hot_owners: bool = True,
 ) -> DataFrame:
     """Every holding that survives both joins, with days held, base and current value."""
-    owned = attach_owner(holdings, holders).withColumnRenamed("Asset_Id", "Id")
+    owned = attach_owner(holdings, holders, split_hot_owners).withColumnRenamed("Asset_Id", "Id")
     valued = valued_rows(owned, quotes, as_of, rates)
     return valued.select(
         F.col("Id").alias("Asset_Id"),

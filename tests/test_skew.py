@@ -51,3 +51,22 @@ def test_hot_key_rows_are_spread(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert plain_tasks == 1 and tasks > 1
+
+
+def test_switching_the_split_off_gives_the_same_rows(spark, data_root):
+    import os
+
+    from holdmark.operators.quality import dropped_holdings
+    from holdmark.plans.report import valued_holdings
+    from holdmark.sources import tables
+
+    folder = os.path.join(data_root, "odd")
+    holders, quotes = tables.read_holders(spark, folder), tables.read_quotes(spark, folder)
+    typed, raw = tables.read_holdings(spark, folder), tables.read_raw_holdings(spark, folder)
+    for on, off in [
+        (valued_holdings(holders, typed, quotes, "2022-12-12"),
+         valued_holdings(holders, typed, quotes, "2022-12-12", split_hot_owners=False)),
+        (dropped_holdings(holders, raw, quotes), dropped_holdings(holders, raw, quotes, split_hot_owners=False)),
+    ]:
+        assert on.count() == off.count() > 0
+        assert on.exceptAll(off).count() == 0 and off.exceptAll(on).count() == 0
