@@ -42,6 +42,7 @@ class Encoder:
         if order != sorted(order):
             raise ValueError(f"{path}: its ids do not follow the order of its merges")
         self.bytes_of = {i: token for token, i in ranks.items()} | {i: s.encode() for s, i in self.special.items()}
+        self.lengths = np.array([len(self.bytes_of.get(i, b"")) for i in range(max(self.bytes_of) + 1)])
         self._bpe = tiktoken.Encoding(
             os.path.basename(path), pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=self.special
         )

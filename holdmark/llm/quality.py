@@ -25,8 +25,8 @@ from holdmark.llm.text import whole_text
 
 SYMBOLS = b"#*$%&|<>"
 
-#: Rows that the order of the rules is estimated on; the verdicts do not depend on them.
-SAMPLE_ROWS = 500
+#: The order of the rules is estimated on so many rows, of texts up to so many bytes; the verdicts do not depend on them.
+SAMPLE_ROWS, SAMPLE_BYTES = 500, 100_000
 
 
 class Text:
@@ -106,7 +106,7 @@ RULES = (
     *BASE,
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
     Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
-    Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 3 * t.n_lines),
+    Rule("repeated_lines", lambda t: t.n_dup_lines > 2 and 10 * t.n_dup_lines > 3 * t.n_lines),
     Rule("one_word", lambda t: t.top_word_share > 0.3),
     Rule("shouting", lambda t: t.upper_share > 0.5),
 )
@@ -114,7 +114,8 @@ RULES = (
 
 def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> tuple[Rule, ...]:
     """The rules by estimated rejections per second on a sample of at most SAMPLE_ROWS rows, highest first."""
-    texts = [row[0] for row in docs.select(whole_text(text_col)).limit(SAMPLE_ROWS).collect()]
+    short = docs.select(whole_text(text_col).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    texts = [row["text"] for row in short.limit(SAMPLE_ROWS).collect()]
     gain = {}
     for rule in rules:
         began = time.perf_counter()

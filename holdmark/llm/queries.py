@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdmark.llm import exact_dedup, line_dedup, packing, secrets, sharding, simhash
+from holdmark.llm import bpe, exact_dedup, language_model, line_dedup, packing, quality, secret_scan, sharding, simhash, toxicity
 from holdmark.llm.text import whole_text
 
 SHARDS = 24
@@ -50,7 +50,7 @@ def shared_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(spans: Column) -> Column:
     """Spans as kind:start:end, joined by commas."""
-    kinds = F.array(*[F.lit(rule.kind) for rule in secrets.RULES])
+    kinds = F.array(*[F.lit(rule.kind) for rule in secret_scan.RULES])
     return F.array_join(
         F.transform(
             spans,
@@ -63,14 +63,14 @@ def _listed(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials, with counts of the three basic kinds."""
     spans = F.col("secret_spans")
-    base = [secrets.RULES.index(rule) for rule in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
+    base = [secret_scan.RULES.index(rule) for rule in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)]
 
     def count(rule: int) -> Column:
         return F.size(F.filter(spans, lambda s: s["rule"] == rule)).cast("long")
 
-    return secrets.find_secrets(documents(spark, folder)).select(
+    return secret_scan.find_secrets(documents(spark, folder)).select(
         "doc_id",
-        *[count(rule).alias(f"n_{secrets.RULES[rule].kind}") for rule in base],
+        *[count(rule).alias(f"n_{secret_scan.RULES[rule].kind}") for rule in base],
         F.sha2(_listed(F.filter(spans, lambda s: s["rule"].isin(base))), 256).alias("base_sha256"),
         _listed(spans).alias("spans"),
     )
@@ -87,3 +87,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group of near-duplicates that it belongs to."""
     return simhash.near_duplicates(documents(spark, folder))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, with the probabilities of the labels in the chain."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = toxicity.score(documents(spark, folder), labels)
+    return scored.select("doc_id", F.col("is_toxic").alias("toxic"), "p_toxic", "p_quality")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with the measures that the basic rules use."""
+    judged = quality.judge(documents(spark, folder), measures=quality.MEASURES)
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", *quality.MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = bpe.encode_all(documents(spark, folder), vocabulary())
+    return bpe.decode_all(encoded, vocabulary()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model that has not seen one in seven of them."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score(docs, ~held_out, F.col("lang"))
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdmark.sources.storage import shared_folder
+from holdmark.sources.storage import new_work_path, shared_folder
 
 #: The six ASCII white-space characters: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACES = "\t\n\x0b\x0c\r "
@@ -35,3 +35,10 @@ def written_once(frame: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
+
+
+def as_table(frame: DataFrame, name: str) -> DataFrame:
+    """Like written_once, as Parquet: smaller for large frames, but its files stay until the folder is cleaned up."""
+    path = new_work_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
