@@ -37,6 +37,8 @@ CUT_MASK = np.uint32(1023 << 20)
 #: Chunks longer than this are always encoded where they are, to bound the table.
 LONGEST = 8192
 
+ROWS_AT_ONCE = 256
+
 #: A value for each byte, by a multiplicative hash.
 BYTE_VALUES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
 
@@ -60,6 +62,13 @@ def chunks(raw: bytes) -> Iterator[bytes]:
         start = end
 
 
+def few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_AT_ONCE, so that results stay small beside what was read."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def digest(chunk: bytes) -> bytes:
     return xxhash.xxh3_128_digest(chunk)
 
@@ -173,7 +182,7 @@ def encode_all(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer)
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             ids = [encode(text.as_py(), bpe, shared.value) for text in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
@@ -190,7 +199,7 @@ def decode_all(encoded: DataFrame, tokenizer: str, ids_col: str = "ids") -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = encoder(tokenizer).bytes_of.__getitem__
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             ids = batch.column(columns.index(ids_col))
             texts = [b"".join(map(token, i.as_py() or ())).decode(errors="replace") for i in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema=to_arrow_schema(schema))
