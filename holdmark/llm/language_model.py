@@ -254,7 +254,7 @@ def _scored(
     arrow = to_arrow_schema(parts)
     names = {word: i for i, word in enumerate(frequent)}
     bases = np.array([np.log10(n + 1) - spread for n, _ in frequent.values()])
-    logs = np.array([values for _, values in frequent.values()]).reshape(len(frequent), -1)
+    logs = np.array([values for _, values in frequent.values()]).reshape(len(frequent), len(unknown))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
