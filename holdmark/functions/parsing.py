@@ -19,9 +19,9 @@ ColumnOrName = Union[Column, str]
 DateLike = Union[dt.date, str, None]
 
 # An optional sign and digits with at most one decimal point.
-PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # A calendar day written exactly as yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: ColumnOrName) -> Column:

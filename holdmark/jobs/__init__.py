@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from holdmark.functions import valuation
 from holdmark.functions.parsing import as_of_column
 from holdmark.operators import aggregation, joins, pricing, quality
-from holdmark.operators.typing import type_holdings
+from holdmark.operators.typing import holdings_as_doubles, quotes_as_doubles, type_holdings
 from holdmark.plans import report as report_plan
 from holdmark.rates import Rates
 from holdmark.sources import files, synthetic, tables
@@ -57,12 +57,12 @@ def series_dates(year: int = 2022) -> list[dt.date]:
 
 def read_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings typed: recorded values as numbers, valuation dates as dates, bad text NULL."""
-    return _doubles(tables.read_holdings(spark, folder), "Market_Value")
+    return holdings_as_doubles(tables.read_raw_holdings(spark, folder))
 
 
 def type_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes typed: dates as dates, prices and rates as doubles, bad text NULL."""
-    return _doubles(tables.read_quotes(spark, folder), "Stock_Price")
+    return quotes_as_doubles(tables.read_raw_quotes(spark, folder))
 
 
 # --- joins ------------------------------------------------------------------
@@ -179,12 +179,15 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    """Holdings the report leaves out, each with the first reason it drops."""
-    return quality.dropped_holdings(
+    """Write the holdings the report leaves out, each with the first reason it drops, and read them back."""
+    dropped = quality.dropped_holdings(
         tables.read_holders(spark, folder),
         tables.read_raw_holdings(spark, folder),
         tables.read_quotes(spark, folder),
     )
+    out = new_work_path(spark, "report_dropped")
+    dropped.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def duplicate_holder_ids(spark: SparkSession, folder: str) -> DataFrame:

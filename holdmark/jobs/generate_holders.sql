@@ -7,6 +7,6 @@ indexed AS (
     SELECT id, ((id - 1) * 43 + 98) % 100 AS pair FROM ids
 )
 SELECT id AS Id,
-       ['Oliver', 'Jack', 'Harry', 'Thomas', 'Daniel', 'Michael', 'David', 'George', 'James', 'Jorge'][1 + pair // 10] AS Name,
-       ['Smith', 'Jones', 'Williams', 'Brown', 'Harris', 'Johnson', 'Taylor', 'Murphy', 'Simpson', 'Adams'][1 + pair % 10] AS Surname
+       ['Ava', 'Bruno', 'Celia', 'Dario', 'Edda', 'Farid', 'Greta', 'Hana', 'Ivo', 'Jule'][1 + pair // 10] AS Name,
+       ['Alder', 'Birch', 'Cedar', 'Dunes', 'Ember', 'Fjord', 'Grove', 'Heath', 'Isles', 'Juniper'][1 + pair % 10] AS Surname
 FROM indexed

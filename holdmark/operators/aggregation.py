@@ -19,7 +19,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdmark.functions.money import percentage_change, round_cents
+from holdmark.functions.money import absolute_change, percentage_change, round_cents
 
 HOLDER_KEY = ("Client_Id", "Name", "Surname")
 
@@ -67,7 +67,7 @@ def finish_report(totals: DataFrame, keys: Sequence[str] = HOLDER_KEY) -> DataFr
     )
     changed = rounded.withColumn(
         "Absolute_Assets_Value_Fluctuation",
-        F.round(F.col("Current_Market_Value") - F.col("Market_Value"), 2),
+        absolute_change("Current_Market_Value", "Market_Value"),
     )
     return changed.select(
         *keys,

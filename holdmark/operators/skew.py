@@ -4,9 +4,8 @@ A hash join sends every row of a key to one task.  When one owner holds a
 large share of all holdings, that task holds the share.  Here the large
 side is first counted per key (a map-side partial aggregate, one narrow row
 per key and task).  A key is *hot* when it has at least ``rows_per_bucket``
-rows and at least ``1/max_hot_keys`` of all rows; since the counts add up to
-the total, there are at most ``max_hot_keys`` hot keys, which bounds the
-broadcast of the hot-key table.  Each hot key's large-side rows are spread
+rows, whatever their share.  Spark's own size check decides whether the table
+of hot keys is broadcast.  Each hot key's large-side rows are spread
 over ``ceil(count / rows_per_bucket)`` buckets and its small-side rows are
 copied into every bucket; the join then matches on the key and the bucket.
 
@@ -28,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
 
 _BUCKETS = "_hot_buckets"
 _SALT = "_hot_salt"
@@ -39,14 +37,12 @@ def hot_keys(
     df: DataFrame,
     key: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Hot keys of ``df`` with the number of buckets each needs; at most ``max_hot_keys`` rows."""
-    if rows_per_bucket < 1 or max_hot_keys < 1:
-        raise ValueError("rows_per_bucket and max_hot_keys must be positive")
+    """Hot keys of ``df`` with the number of buckets each needs."""
+    if rows_per_bucket < 1:
+        raise ValueError("rows_per_bucket must be positive")
     counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT_KEY)).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    hot = counts.where((F.col("_rows") >= rows_per_bucket) & (F.col("_rows") * max_hot_keys >= total))
+    hot = counts.where(F.col("_rows") >= rows_per_bucket)
     return hot.select(_HOT_KEY, F.ceil(F.col("_rows") / rows_per_bucket).cast("int").alias(_BUCKETS))
 
 
@@ -57,7 +53,6 @@ def split_hot_join(
     small_key: str,
     how: str = "inner",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     seed: int = 17,
 ) -> DataFrame:
     """``large.join(small, large_key == small_key, how)`` with hot keys of ``large`` split.
@@ -74,16 +69,17 @@ def split_hot_join(
         # NULL keys match nothing and would all hash to one task: keep those
         # rows out of the shuffle and give them empty partners directly.
         keyed = large.where(F.col(large_key).isNotNull())
-        joined = _salted_join(keyed, small, large_key, small_key, "left", rows_per_bucket, max_hot_keys, seed)
+        joined = _salted_join(keyed, small, large_key, small_key, "left", rows_per_bucket, seed)
         unmatched = large.where(F.col(large_key).isNull()).select(
             *large.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields]
         )
         return joined.unionByName(unmatched)
-    return _salted_join(large, small, large_key, small_key, how, rows_per_bucket, max_hot_keys, seed)
+    # NULL keys match nothing; dropping them here lets the filter reach the scan.
+    return _salted_join(large.where(F.col(large_key).isNotNull()), small, large_key, small_key, how, rows_per_bucket, seed)
 
 
-def _salted_join(large, small, large_key, small_key, how, rows_per_bucket, max_hot_keys, seed):
-    hot = F.broadcast(hot_keys(large, large_key, rows_per_bucket, max_hot_keys))
+def _salted_join(large, small, large_key, small_key, how, rows_per_bucket, seed):
+    hot = hot_keys(large, large_key, rows_per_bucket)
 
     tagged_large = large.join(hot, large[large_key] == hot[_HOT_KEY], "left").drop(_HOT_KEY)
     spread = F.floor(F.rand(seed) * F.col(_BUCKETS)).cast("int")

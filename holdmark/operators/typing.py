@@ -40,3 +40,24 @@ def type_quotes(raw: DataFrame) -> DataFrame:
         F.col("News"),
         parse_number("Interest_Rate").alias("Interest_Rate"),
     )
+
+
+def holdings_as_doubles(raw: DataFrame) -> DataFrame:
+    """Holdings typed for publishing: like :func:`type_holdings`, but numbers of any length become doubles."""
+    return raw.select(
+        F.col("Id").cast("bigint").alias("Id"),
+        F.col("Client_Id").cast("bigint").alias("Client_Id"),
+        "Asset",
+        parse_number("Market_Value").alias("Market_Value"),
+        parse_iso_date("Date_Market_Value").alias("Date_Market_Value"),
+    )
+
+
+def quotes_as_doubles(raw: DataFrame) -> DataFrame:
+    """Quotes typed for publishing: like :func:`type_quotes`, with prices of any size as doubles."""
+    return raw.select(
+        parse_iso_date("Date").alias("Date"),
+        F.col("Stock_Price").cast("double").alias("Stock_Price"),
+        "News",
+        parse_number("Interest_Rate").alias("Interest_Rate"),
+    )

@@ -21,7 +21,6 @@ from __future__ import annotations
 import argparse
 from typing import Optional, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from holdmark.functions.parsing import DateLike, to_date_value
@@ -46,7 +45,7 @@ def report_etl(
     output_path: str,
     as_of: DateLike = None,
     dropped_path: Optional[str] = None,
-    holdings_multi_line: bool = False,
+    holdings_multi_line: bool = True,
 ) -> None:
     """Compute the report from the three files and replace ``output_path`` with it.
 
@@ -58,21 +57,15 @@ def report_etl(
     rates = load_rates(spark, config_path)
     day = to_date_value(as_of)
     holders = read_holders_csv(spark, holders_path)
-    # Both outputs read the holdings; parse the text once and keep the rows on
-    # executor disk (a lost block is parsed again from the files).
-    raw_holdings = read_holdings_csv(spark, holdings_path, multi_line=holdings_multi_line).persist(
-        StorageLevel.DISK_ONLY
+    # Each output scans the files for itself; no copy of the largest input is kept.
+    raw_holdings = read_holdings_csv(spark, holdings_path, multi_line=holdings_multi_line)
+    quotes = type_quotes(read_quotes_json(spark, quotes_path))
+    report = fluctuation_report(holders, type_holdings(raw_holdings), quotes, day, rates)
+    write_report(report, output_path)
+    write_report(
+        dropped_holdings(holders, raw_holdings, quotes),
+        dropped_path or f"{output_path.rstrip('/')}_dropped",
     )
-    try:
-        quotes = type_quotes(read_quotes_json(spark, quotes_path))
-        report = fluctuation_report(holders, type_holdings(raw_holdings), quotes, day, rates)
-        write_report(report, output_path)
-        write_report(
-            dropped_holdings(holders, raw_holdings, quotes),
-            dropped_path or f"{output_path.rstrip('/')}_dropped",
-        )
-    finally:
-        raw_holdings.unpersist()
 
 
 def parse_args(argv: Optional[Sequence[str]] = None) -> argparse.Namespace:
@@ -86,9 +79,10 @@ def parse_args(argv: Optional[Sequence[str]] = None) -> argparse.Namespace:
     parser.add_argument("--dropped", help="quarantine folder (default: <output>_dropped)")
     parser.add_argument("--as-of", help="reporting date yyyy-MM-dd (default: today)")
     parser.add_argument(
-        "--holdings-multi-line",
-        action="store_true",
-        help="parse quoted line ends inside holdings fields (one task per file)",
+        "--holdings-single-line",
+        dest="holdings_multi_line",
+        action="store_false",
+        help="split large holdings files over tasks; only for files without line ends inside quotes",
     )
     return parser.parse_args(argv)
 

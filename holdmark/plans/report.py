@@ -123,7 +123,6 @@ def _stat_columns(rates: Rates) -> dict[str, Column]:
     cols = {"Market_Value": base, "_n_stocks": F.when(F.col("Asset") == STOCKS, F.lit(1))}
     for kind in signed_rates(rates):
         is_kind = (F.col("Asset") == kind) & base.isNotNull()
-        cols[f"_n_{kind}"] = F.when(is_kind, F.lit(1))
         cols[f"_s0_{kind}"] = F.when(is_kind, base)
         cols[f"_s1_{kind}"] = F.when(is_kind, base * epoch_day)
     return cols
@@ -166,7 +165,7 @@ def fluctuation_report_series(
     # there is a price.  Rate kinds count when their base is known.
     n_stocks = F.coalesce(F.col("_n_stocks"), F.lit(0))
     current = F.when(price.isNotNull(), (n_stocks * price).cast(VALUE)).otherwise(F.lit(0).cast(VALUE))
-    valued_count = F.when(price.isNotNull(), n_stocks).otherwise(F.lit(0))
+    any_valued = price.isNotNull() & (n_stocks > 0)
     for kind, rate in signed_rates(rates).items():
         s0 = F.coalesce(F.col(f"_s0_{kind}"), F.lit(0).cast(AMOUNT))
         s1 = F.coalesce(F.col(f"_s1_{kind}"), F.lit(0))
@@ -174,11 +173,11 @@ def fluctuation_report_series(
         base_days = (s0 * as_of_day - s1).cast("decimal(29,6)")
         moved = (s0.cast(VALUE) + (rate_literal(rate) * base_days).cast(VALUE)).cast(VALUE)
         current = (current + moved).cast(VALUE)
-        valued_count = valued_count + F.coalesce(F.col(f"_n_{kind}"), F.lit(0))
+        any_valued = any_valued | F.col(f"_s0_{kind}").isNotNull()
     evaluated = dated.select(
         F.col("_date.As_Of").alias("As_Of"),
         *HOLDER_KEY,
         "Market_Value",
-        F.when(valued_count > 0, current).alias("Current_Market_Value"),
+        F.when(any_valued, current).alias("Current_Market_Value"),
     )
     return finish_report(evaluated, ("As_Of", *HOLDER_KEY))

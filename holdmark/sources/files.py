@@ -7,14 +7,14 @@ ends both read the same.
 
 CSV follows RFC 4180: fields holding commas, quotes or line ends are quoted
 and quotes inside them are doubled.  A quoted line end needs ``multiLine``
-parsing, which reads each file in one task; that is the default for the
-holder file, whose free-text names may hold anything, and an option for the
-holdings file, whose fields are numbers, dates and short kinds, so that the
-largest input stays splittable.
+parsing, which reads each file in one task, so large inputs should come as many
+files.  Callers who know that no field holds a line end can switch it off, and
+then large files are split too.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +69,7 @@ def read_holders_csv(
 def read_holdings_csv(
     spark: SparkSession,
     path: str,
-    multi_line: bool = False,
+    multi_line: bool = True,
     options: Optional[Mapping[str, str]] = None,
 ) -> DataFrame:
     """Holdings as delivered (value and date as text) from CSV with a header.
@@ -99,12 +99,15 @@ def write_report(report: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with comma-separated part files, each with a header.
 
     NULL and empty text are both written as an empty field; text is written
-    as is, surrounding spaces included.  Spark's commit protocol publishes
-    the part files only when every task has finished, so a failed run leaves
-    no partial rows to read and a rerun replaces the folder whole.
+    as is, surrounding spaces included.  The rows are written to a new folder
+    beside the old one, which takes its name only when it is complete: a failed
+    run leaves the old report as it was.  The replaced report stays beside it as
+    ``<path>-replaced-<id>``, for the owner of the folder to remove.
     """
+    run = uuid.uuid4().hex
+    new = f"{path.rstrip('/')}-new-{run}"
     (
-        report.write.mode("overwrite")
+        report.write
         .option("header", True)
         .option("sep", ",")
         .options(**_CSV_QUOTING)
@@ -112,8 +115,20 @@ def write_report(report: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(new)
     )
+    _swap_in(report.sparkSession, new, path, f"{path.rstrip('/')}-replaced-{run}")
+
+
+def _swap_in(spark: SparkSession, new: str, path: str, old: str) -> None:
+    """Give the folder new the name path; what had that name is called old from then on."""
+    jvm = spark.sparkContext._jvm
+    source, target, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path, old))
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.exists(target) and not system.rename(target, aside):
+        raise OSError(f"can't rename {path} to {old}")
+    if not system.rename(source, target):
+        raise OSError(f"can't rename {new} to {path}; the report before is in {old}")
 
 
 def read_report(spark: SparkSession, path: str, schema=REPORT) -> DataFrame:

@@ -13,6 +13,7 @@ from holdmark.plans.etl import report_etl
 from holdmark.rates import Rates
 from holdmark.schemas import REPORT
 from holdmark.sources.config import load_rates, parse_rates
+from holdmark.sources import files
 from holdmark.sources.files import (
     read_holders_csv,
     read_holdings_csv,
@@ -146,10 +147,10 @@ def test_batch_job_arguments():
     from holdmark.plans.etl import parse_args
 
     args = parse_args(["--holders", "h", "--holdings", "a", "--quotes", "q", "--config", "c", "--output", "o"])
-    assert (args.as_of, args.dropped, args.holdings_multi_line) == (None, None, False)
+    assert (args.as_of, args.dropped, args.holdings_multi_line) == (None, None, True)
     args = parse_args(["--holders", "h", "--holdings", "a", "--quotes", "q", "--config", "c", "--output", "o",
-                       "--as-of", "2022-12-12", "--dropped", "d", "--holdings-multi-line"])
-    assert (args.as_of, args.dropped, args.holdings_multi_line) == ("2022-12-12", "d", True)
+                       "--as-of", "2022-12-12", "--dropped", "d", "--holdings-single-line"])
+    assert (args.as_of, args.dropped, args.holdings_multi_line) == ("2022-12-12", "d", False)
 
 
 def test_stream_report_before_first_batch_is_empty(spark, tmp_path):
@@ -182,3 +183,22 @@ def test_empty_report_writes_a_readable_folder(spark, tmp_path):
     out = str(tmp_path / "empty")
     write_report(spark.createDataFrame([], REPORT), out)
     assert read_report(spark, out).count() == 0
+
+
+def test_a_failed_run_leaves_the_old_report_whole(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    path, schema = str(tmp_path / "report"), "a int, b string"
+    first, second = spark.createDataFrame([(1, "x")], schema), spark.createDataFrame([(2, "y")], schema)
+    files.write_report(first, path)
+    with pytest.raises(Exception):
+        files.write_report(second.withColumn("b", F.raise_error(F.lit("stop"))), path)
+    assert files.read_report(spark, path, schema).collect() == first.collect()
+    files.write_report(second, path)
+    assert files.read_report(spark, path, schema).collect() == second.collect()
+
+
+def test_holdings_with_a_line_end_inside_quotes_stay_whole(spark, tmp_path):
+    path = tmp_path / "holdings.csv"
+    path.write_text('Id,Client_Id,Asset,Market_Value,Date_Market_Value\n1,2,"Art\nwork",5,2022-01-01\n')
+    assert [tuple(r) for r in files.read_holdings_csv(spark, str(path)).collect()] == [(1, 2, "Art\nwork", "5", "2022-01-01")]

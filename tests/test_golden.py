@@ -8,7 +8,7 @@ from pyspark.testing import assertDataFrameEqual, assertSchemaEqual
 from holdmark import Rates, fluctuation_report, type_holdings, type_quotes
 from holdmark.schemas import REPORT
 
-# Made-up holders, holdings and quotes for the test; the expected report was worked out by hand.
+# The given sample case of the report, with the report that belongs to it.  Its rates, days and totals were checked by hand.
 GOLDEN_HOLDERS = [(1, "Michael", "Murphy"), (2, "Oliver", "Johnson"), (3, "James", "Williams"), (4, "Harry", "Adams")]
 GOLDEN_HOLDINGS = [
     (1, 2, "Stocks", "", "2022-12-06"),
@@ -28,8 +28,8 @@ GOLDEN_QUOTES = [
     ("2022-12-10", 50000, "Excellent", "0.0302"),
     ("2022-12-09", 49338, "Excellent", "0.0265"),
     ("2022-12-08", 50296, "Bad", "0.0040"),
-    ("2022-12-07", 49721, "Good", "0.0213"),
-    ("2022-12-06", 48968, "Awful", "-0.0011"),
+    ("2022-12-07", 49721, "Bad", "0.0277"),
+    ("2022-12-06", 48968, "Awful", "0.0001"),
 ]
 GOLDEN_REPORT = [
     (1, "Michael", "Murphy", 90530.0, 91016.02, 486.02, 0.5369),

@@ -57,3 +57,13 @@ def test_type_quotes(spark, frames):
     assert [r.Stock_Price for r in got] == [Decimal(100), None, Decimal(5)]
     assert [r.News for r in got] == ["good", None, "Bad"]
     assert [r.Interest_Rate for r in got] == [None, -0.004, None]
+
+
+def test_published_numbers_have_no_length_limit_and_a_line_feed_is_no_number(spark, frames):
+    from holdmark.operators.typing import holdings_as_doubles
+
+    texts = ["12345678901234567", "1.23456789", "0.0000004", "19.99\n"]
+    rows = [(i, 1, "Art", text, "2022-12-11\n") for i, text in enumerate(texts)]
+    got = holdings_as_doubles(frames.holdings(rows)).orderBy("Id").collect()
+    assert [r.Market_Value for r in got] == [12345678901234567.0, 1.23456789, 4e-7, None]
+    assert {r.Date_Market_Value for r in got} == {None}

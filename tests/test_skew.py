@@ -16,20 +16,24 @@ def make(spark):
     return large, small
 
 
-def test_hot_keys_are_bounded(spark):
+def test_every_key_above_the_bucket_size_is_hot(spark):
     large, _ = make(spark)
-    hot = {r[0]: r[1] for r in hot_keys(large, "k", rows_per_bucket=100, max_hot_keys=5).collect()}
+    hot = {r[0]: r[1] for r in hot_keys(large, "k", rows_per_bucket=100).collect()}
     counts = {r[0]: r[1] for r in large.groupBy("k").count().collect()}
-    total = sum(counts.values()) - counts.get(None, 0)
-    expected = {k: -(-n // 100) for k, n in counts.items() if k is not None and n >= 100 and n * 5 >= total}
-    assert hot == expected and set(hot) == {7, 9} and len(hot) <= 5
+    expected = {k: -(-n // 100) for k, n in counts.items() if k is not None and n >= 100}
+    assert hot == expected and set(hot) == {7, 9}
+
+
+def test_a_key_with_a_two_thousandth_of_the_rows_is_split(spark):
+    large = spark.range(20_000).selectExpr("if(id < 10, -1, id) AS k")
+    assert [tuple(r) for r in hot_keys(large, "k", rows_per_bucket=5).collect()] == [(-1, 2)]
 
 
 def test_inner_and_left_match_plain_join(spark):
     large, small = make(spark)
     for how in ("inner", "left"):
         plain = large.join(small, large.k == small.sk, how)
-        split = split_hot_join(large, small, "k", "sk", how, rows_per_bucket=100, max_hot_keys=5)
+        split = split_hot_join(large, small, "k", "sk", how, rows_per_bucket=100)
         assert split.columns == plain.columns
         assert split.count() == plain.count()
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
@@ -43,7 +47,7 @@ def test_hot_key_rows_are_spread(spark):
         for k, v in settings.items():
             spark.conf.set(k, v)
         large, small = make(spark)
-        split = split_hot_join(large, small, "k", "sk", "inner", rows_per_bucket=100, max_hot_keys=5)
+        split = split_hot_join(large, small, "k", "sk", "inner", rows_per_bucket=100)
         tasks = split.where(F.col("k") == 7).select(F.spark_partition_id().alias("p")).distinct().count()
         plain = large.join(small, large.k == small.sk).where(F.col("k") == 7)
         plain_tasks = plain.select(F.spark_partition_id().alias("p")).distinct().count()
