@@ -4,6 +4,10 @@ Every document's long lines are exploded as digests and counted, once for each
 document.  Lines found in too many documents are looked up again by digest, which
 gives the positions to drop; the documents are then put together from the lines
 between those positions.  Line texts themselves are never shuffled one by one.
+
+A line may stand in a third of all documents.  Those that make up 1/FREQUENT of all
+shared lines or more, at most FREQUENT of them, are broadcast for that look-up, so no
+task receives all copies of one; the others are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -11,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdmark.llm.text import SPACES, ascii_lower, whole_text
+from holdmark.llm.text import SPACES, as_table, ascii_lower, whole_text, written_once
 
+#: Shared lines that are broadcast, at most.
+FREQUENT = 10_000
 
 #: Columns that the result adds; they replace columns of these names.
 COUNTS = ("n_lines", "n_dropped")
@@ -26,7 +32,7 @@ def line_keys(text: Column, min_chars: int) -> Column:
 
     def key(line: Column) -> Column:
         bare = F.btrim(line, F.lit(SPACES))
-        return F.when(F.length(bare) >= min_chars, F.md5(bare))
+        return F.when(F.length(bare) >= min_chars, F.unhex(F.md5(bare)))
 
     return F.transform(F.split(ascii_lower(text), "\n"), key)
 
@@ -42,18 +48,22 @@ def drop_shared_lines(
     shortened text, and n_lines (before) and n_dropped are added or replaced.
     """
     own = F.struct(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text"))
-    keyed = docs.select(own.alias("row"), line_keys(whole_text(text_col), min_chars).alias("keys"))
-    shared = (
+    keyed = as_table(docs.select(own.alias("row"), line_keys(whole_text(text_col), min_chars).alias("keys")), "line-keys")
+    shared = written_once(
         keyed.select(F.col("row.id").alias("id"), F.explode(F.array_distinct("keys")).alias("key"))
         .where(F.col("key").isNotNull())
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("n_docs"), F.max("id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    found = shared.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+    is_frequent = F.col("n_docs") * FREQUENT >= found
+    frequent = F.broadcast(shared.where(is_frequent))
+    lines = keyed.select("row", F.posexplode("keys").alias("position", "key")).where(F.col("key").isNotNull())
+    rare = lines.join(frequent, "key", "left_anti").join(shared.where(~is_frequent), "key")
     dropped = (
-        keyed.select("row", F.posexplode("keys").alias("position", "key"))
-        .where(F.col("key").isNotNull())
-        .join(shared, "key")
+        lines.join(frequent, "key")
+        .unionByName(rare)
         .where(~F.col("row.id").eqNullSafe(F.col("keeper")))
         .groupBy("row")
         .agg(F.array_sort(F.collect_set("position")).alias("gone"))
