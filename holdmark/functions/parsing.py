@@ -20,6 +20,8 @@ DateLike = Union[dt.date, str, None]
 
 # An optional sign and digits with at most one decimal point.
 PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+# A plain number of at most 16 integer digits and 6 decimals, zeros around it aside.
+EXACT_NUMBER = r"^(?=[+-]?[.]?[0-9])[+-]?0*[0-9]{0,16}([.][0-9]{0,6}0*)?\z"
 # A calendar day written exactly as yyyy-MM-dd.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -29,9 +31,15 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def parse_amount(text: ColumnOrName) -> Column:
-    """Exact decimal amount from plain number text, after trimming spaces."""
+    """Exact decimal amount from plain number text, after trimming spaces; NULL if ``AMOUNT`` can't hold it."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast(AMOUNT))
+    return F.when(t.rlike(EXACT_NUMBER), t.try_cast(AMOUNT))
+
+
+def parse_wide_amount(text: ColumnOrName) -> Column:
+    """Double from plain number text that :func:`parse_amount` can't give exactly, else NULL."""
+    t = F.trim(_col(text))
+    return F.when(~t.rlike(EXACT_NUMBER) & t.rlike(PLAIN_NUMBER), t.try_cast(T.DoubleType()))
 
 
 def parse_number(text: ColumnOrName) -> Column:

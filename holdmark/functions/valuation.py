@@ -49,6 +49,12 @@ def linear_factor(signed_rate: Decimal, days: ColumnOrName) -> Column:
     return (F.lit(1) + rate_literal(signed_rate) * _col(days)).cast(FACTOR)
 
 
+def revalue_wide(kind: ColumnOrName, base: ColumnOrName, days: ColumnOrName, rates: Rates) -> Column:
+    """Current value, as a double, of a recorded value that no exact amount can hold."""
+    factors = [F.when(_col(kind) == name, 1 + F.lit(float(rate)) * _col(days)) for name, rate in signed_rates(rates).items()]
+    return _col(base) * F.coalesce(*factors)
+
+
 def revalue(
     kind: ColumnOrName,
     base: ColumnOrName,

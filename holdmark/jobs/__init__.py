@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from holdmark.functions import valuation
 from holdmark.functions.parsing import as_of_column
 from holdmark.operators import aggregation, joins, pricing, quality
-from holdmark.operators.typing import holdings_as_doubles, quotes_as_doubles, type_holdings
+from holdmark.operators.typing import as_doubles, holdings_as_doubles, quotes_as_doubles, type_holdings
 from holdmark.plans import report as report_plan
 from holdmark.rates import Rates
 from holdmark.sources import files, synthetic, tables
@@ -34,10 +34,6 @@ REPORTING_DATE = dt.date(2022, 12, 12)
 GENERATOR_SEED = 42
 
 
-def _doubles(df: DataFrame, *names: str) -> DataFrame:
-    return df.withColumns({n: F.col(n).cast("double") for n in names})
-
-
 def _inputs(spark: SparkSession, folder: str):
     return (
         tables.read_holders(spark, folder),
@@ -76,13 +72,13 @@ def attach_owner(spark: SparkSession, folder: str) -> DataFrame:
 def attach_price(spark: SparkSession, folder: str) -> DataFrame:
     """Typed holdings paired with the quotes of their exact valuation day."""
     priced = joins.attach_price(tables.read_holdings(spark, folder), tables.read_quotes(spark, folder))
-    return _doubles(priced, "Market_Value", "Stock_Price")
+    return as_doubles(priced, "Market_Value", "Stock_Price")
 
 
 def project_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Owner and price joins, narrowed to the columns the valuation needs."""
     holders, holdings, quotes = _inputs(spark, folder)
-    return _doubles(joins.project_holdings(holdings, holders, quotes), "Market_Value", "Stock_Price")
+    return as_doubles(joins.project_holdings(holdings, holders, quotes), "Market_Value", "Stock_Price")
 
 
 # --- valuation steps ----------------------------------------------------------
@@ -91,7 +87,7 @@ def project_holdings(spark: SparkSession, folder: str) -> DataFrame:
 def current_price(spark: SparkSession, folder: str) -> DataFrame:
     """The quote of the latest quoted day on or before the reporting date."""
     price = pricing.current_price(tables.read_quotes(spark, folder), REPORTING_DATE)
-    return _doubles(price, "Price")
+    return as_doubles(price, "Price")
 
 
 def days_held(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,21 +104,20 @@ def _valued(spark: SparkSession, folder: str) -> DataFrame:
 
 def base_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each priced holding's base value: the day's price for stocks, else the recorded value."""
-    valued = _valued(spark, folder).select("Id", "Asset", "Date_Market_Value", "Market_Value")
-    return _doubles(valued, "Market_Value")
+    return as_doubles(_valued(spark, folder), "Market_Value").select("Id", "Asset", "Date_Market_Value", "Market_Value")
 
 
 def revalue(spark: SparkSession, folder: str) -> DataFrame:
     """Each priced holding's current value by kind, with its days held and base."""
-    valued = _valued(spark, folder).select("Id", "Asset", "Days", "Market_Value", "Current_Market_Value")
-    return _doubles(valued, "Market_Value", "Current_Market_Value")
+    valued = as_doubles(_valued(spark, folder), "Market_Value", "Current_Market_Value")
+    return valued.select("Id", "Asset", "Days", "Market_Value", "Current_Market_Value")
 
 
 def valued_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Every holding surviving both joins, with days held, base and current value."""
     holders, holdings, quotes = _inputs(spark, folder)
     valued = report_plan.valued_holdings(holders, holdings, quotes, REPORTING_DATE, Rates())
-    return _doubles(valued, "Market_Value", "Current_Market_Value")
+    return as_doubles(valued, "Market_Value", "Current_Market_Value")
 
 
 # --- per-holder totals and the report --------------------------------------------
@@ -135,7 +130,7 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded base and current totals per holder row."""
-    return _doubles(_totals(spark, folder), "Market_Value", "Current_Market_Value")
+    return as_doubles(_totals(spark, folder), "Market_Value", "Current_Market_Value")
 
 
 def absolute_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdmark.functions.money import absolute_change, percentage_change, round_cents
+from holdmark.operators.typing import as_double, wide_columns
 
+MEASURES = ("Market_Value", "Current_Market_Value")
 HOLDER_KEY = ("Client_Id", "Name", "Surname")
 
 
@@ -48,7 +50,7 @@ def client_totals(valued: DataFrame, holders: DataFrame, extra_keys: Sequence[st
     ``valued`` has ``Client_Id``, ``Market_Value`` (base) and
     ``Current_Market_Value`` per holding, before any owner join.
     """
-    measures = ("Market_Value", "Current_Market_Value")
+    measures = (*MEASURES, *wide_columns(valued))
     per_owner = sum_by(valued.where(F.col("Client_Id").isNotNull()), ["Client_Id", *extra_keys], measures)
     return regroup_by_holder(per_owner, holders, measures, extra_keys)
 
@@ -58,23 +60,39 @@ def finish_report(totals: DataFrame, keys: Sequence[str] = HOLDER_KEY) -> DataFr
 
     The staged rounding is spread over successive projections, so each
     intermediate (rounded total, absolute change) is computed once per row
-    and feeds the next step by reference.
+    and feeds the next step by reference.  Totals with a part that no exact
+    amount can hold are rounded in the same steps, as doubles.
     """
+    wide = []
+    if wide_columns(totals):
+        both = F.struct(
+            as_double(totals, "Market_Value").alias("base"),
+            F.round(as_double(totals, "Current_Market_Value"), 2).alias("current"),
+        )
+        wide = [F.when(F.coalesce(*wide_columns(totals)).isNotNull(), both).alias("_wide")]
     rounded = totals.select(
         *keys,
         "Market_Value",
         round_cents("Current_Market_Value").alias("Current_Market_Value"),
+        *wide,
     )
     changed = rounded.withColumn(
         "Absolute_Assets_Value_Fluctuation",
         absolute_change("Current_Market_Value", "Market_Value"),
     )
-    return changed.select(
-        *keys,
-        F.col("Market_Value").cast("double").alias("Market_Value"),
-        F.col("Current_Market_Value").cast("double").alias("Current_Market_Value"),
-        F.col("Absolute_Assets_Value_Fluctuation").cast("double").alias("Absolute_Assets_Value_Fluctuation"),
-        percentage_change("Absolute_Assets_Value_Fluctuation", "Market_Value")
-        .cast("double")
-        .alias("Percentage_Assets_Value_Fluctuation"),
-    )
+    published = {
+        "Market_Value": F.col("Market_Value"),
+        "Current_Market_Value": F.col("Current_Market_Value"),
+        "Absolute_Assets_Value_Fluctuation": F.col("Absolute_Assets_Value_Fluctuation"),
+        "Percentage_Assets_Value_Fluctuation": percentage_change("Absolute_Assets_Value_Fluctuation", "Market_Value"),
+    }
+    published = {name: column.cast("double") for name, column in published.items()}
+    if wide:
+        base, current = F.col("_wide.base"), F.col("_wide.current")
+        change = F.round(current - base, 2)
+        doubles = (base, current, change, F.round(F.try_divide(change * 100, base), 4))
+        published = {
+            name: F.when(F.col("_wide").isNull(), exact).otherwise(double)
+            for (name, exact), double in zip(published.items(), doubles)
+        }
+    return changed.select(*keys, *[column.alias(name) for name, column in published.items()])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdmark.operators.skew import split_hot_join
+from holdmark.operators.typing import wide_columns
 
 
 def attach_owner(holdings: DataFrame, holders: DataFrame, split_hot_owners: bool = True) -> DataFrame:
@@ -45,6 +46,7 @@ def attach_owner(holdings: DataFrame, holders: DataFrame, split_hot_owners: bool
         "Asset",
         "Market_Value",
         "Date_Market_Value",
+        *wide_columns(joined),
     )
 
 
@@ -74,4 +76,5 @@ def project_holdings(
         "Market_Value",
         "Date_Market_Value",
         "Stock_Price",
+        *wide_columns(priced),
     )

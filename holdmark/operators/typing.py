@@ -7,11 +7,11 @@ jobs turn it into a double only when they publish it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdmark.functions.parsing import parse_amount, parse_iso_date, parse_number
-from holdmark.schemas import AMOUNT
+from holdmark.functions.parsing import parse_amount, parse_iso_date, parse_number, parse_wide_amount
+from holdmark.schemas import AMOUNT, WIDE
 
 
 def type_holdings(raw: DataFrame) -> DataFrame:
@@ -19,6 +19,7 @@ def type_holdings(raw: DataFrame) -> DataFrame:
 
     ``Id``, ``Client_Id`` and ``Asset`` pass through unchanged: kinds are not
     trimmed or re-cased, because the valuation compares them as exact text.
+    Numbers too long for an exact amount are in ``Wide_Value`` instead, as doubles.
     """
     return raw.select(
         F.col("Id").cast("bigint").alias("Id"),
@@ -26,9 +27,29 @@ def type_holdings(raw: DataFrame) -> DataFrame:
         F.col("Asset"),
         parse_amount("Market_Value").alias("Market_Value"),
         parse_iso_date("Date_Market_Value").alias("Date_Market_Value"),
+        parse_wide_amount("Market_Value").alias(WIDE["Market_Value"]),
     )
 
 
+def wide_columns(df: DataFrame) -> list[str]:
+    """The columns of ``df`` that carry what exact amounts can't hold."""
+    return [c for c in WIDE.values() if c in df.columns]
+
+
+def as_double(df: DataFrame, name: str) -> Column:
+    """An exact column of ``df`` as a double, with its wide part, if there is one, added in."""
+    exact = F.col(name).cast("double")
+    if WIDE.get(name) not in df.columns:
+        return exact
+    wide = F.col(WIDE[name])
+    return F.when(wide.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + wide)
+
+
+def as_doubles(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with these exact columns published as doubles, and without the columns of their wide parts."""
+    return df.withColumns({n: as_double(df, n) for n in names}).drop(*WIDE.values())
+
+
 def type_quotes(raw: DataFrame) -> DataFrame:
     """Quotes with ``Date`` as a date, ``Stock_Price`` as an exact amount and the rate as a double.
 

@@ -31,9 +31,10 @@ from holdmark.operators.aggregation import (
 )
 from holdmark.operators.joins import attach_owner, attach_price
 from holdmark.operators.pricing import current_price_value, prices_as_of
+from holdmark.operators.typing import wide_columns
 from holdmark.operators.valuation import value_holdings
 from holdmark.rates import Rates
-from holdmark.schemas import AMOUNT, STOCKS, VALUE
+from holdmark.schemas import AMOUNT, STOCKS, VALUE, WIDE
 
 
 def valued_rows(holdings: DataFrame, quotes: DataFrame, as_of: DateLike, rates: Rates) -> DataFrame:
@@ -66,6 +67,7 @@ def valued_holdings(
         "Days",
         "Market_Value",
         "Current_Market_Value",
+        *wide_columns(valued),
     )
 
 
@@ -125,6 +127,12 @@ def _stat_columns(rates: Rates) -> dict[str, Column]:
         is_kind = (F.col("Asset") == kind) & base.isNotNull()
         cols[f"_s0_{kind}"] = F.when(is_kind, base)
         cols[f"_s1_{kind}"] = F.when(is_kind, base * epoch_day)
+    # The same sums of what exact amounts can't hold, as doubles.
+    wide = F.col(WIDE["Market_Value"])
+    cols[WIDE["Market_Value"]] = F.when(~F.col("Asset").eqNullSafe(STOCKS), wide)
+    for kind in signed_rates(rates):
+        cols[f"_w0_{kind}"] = F.when(F.col("Asset") == kind, wide)
+        cols[f"_w1_{kind}"] = F.when(F.col("Asset") == kind, wide * epoch_day)
     return cols
 
 
@@ -174,10 +182,17 @@ def fluctuation_report_series(
         moved = (s0.cast(VALUE) + (rate_literal(rate) * base_days).cast(VALUE)).cast(VALUE)
         current = (current + moved).cast(VALUE)
         any_valued = any_valued | F.col(f"_s0_{kind}").isNotNull()
+    moved_wide = [
+        F.col(f"_w0_{kind}") + F.lit(float(rate)) * (F.col(f"_w0_{kind}") * as_of_day - F.col(f"_w1_{kind}"))
+        for kind, rate in signed_rates(rates).items()
+    ]
+    current_wide = sum((F.coalesce(m, F.lit(0.0)) for m in moved_wide), F.lit(0.0))
     evaluated = dated.select(
         F.col("_date.As_Of").alias("As_Of"),
         *HOLDER_KEY,
         "Market_Value",
         F.when(any_valued, current).alias("Current_Market_Value"),
+        WIDE["Market_Value"],
+        F.when(F.coalesce(*moved_wide).isNotNull(), current_wide).alias(WIDE["Current_Market_Value"]),
     )
     return finish_report(evaluated, ("As_Of", *HOLDER_KEY))

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 # Recorded values and quote prices: up to 16 integer digits, 6 decimals.
 AMOUNT = T.DecimalType(22, 6)
+# Recorded numbers that AMOUNT can't hold exactly are carried beside it as doubles, as are
+# their sums: for each money column, the column with that part.
+WIDE = {"Market_Value": "Wide_Value", "Current_Market_Value": "Current_Wide_Value"}
 # Per-day rates: strictly between -1 and 1, at most 8 decimals.
 RATE = T.DecimalType(8, 8)
 # Revaluation factor 1 + rate * days: up to 7 integer digits.

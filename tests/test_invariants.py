@@ -65,7 +65,7 @@ def test_summing_per_owner_before_the_holder_join_equals_the_naive_plan(spark, d
     naive = (
         valued_holdings(holders, holdings, quotes, "2022-12-12")
         .groupBy("Client_Id", "Name", "Surname")
-        .agg(F.sum("Market_Value").alias("Market_Value"), F.sum("Current_Market_Value").alias("Current_Market_Value"))
+        .agg(*[F.sum(measure).alias(measure) for measure in fast.columns[3:]])
     )
     assert fast.count() == naive.count() > 0
     assert fast.exceptAll(naive).count() == 0 and naive.exceptAll(fast).count() == 0
