@@ -206,6 +206,11 @@ def unknown_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_kinds(tables.read_raw_holdings(spark, folder))
 
 
+def unreadable_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that typing can't read as the number or date they should be, with their row counts."""
+    return quality.unreadable_fields(tables.read_raw_holdings(spark, folder), tables.read_raw_quotes(spark, folder))
+
+
 # --- synthetic data ---------------------------------------------------------------
 
 

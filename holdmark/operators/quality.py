@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdmark.functions.parsing import parse_iso_date
+from holdmark.functions.parsing import parse_iso_date, parse_number
 from holdmark.operators.aggregation import regroup_by_holder, sum_by
 from holdmark.operators.skew import split_hot_join
 from holdmark.schemas import KNOWN_KINDS
@@ -96,6 +96,36 @@ def unknown_kinds(holdings: DataFrame) -> DataFrame:
     )
 
 
+#: The fields that typing reads from text, by delivered table, each with its parser.
+TYPED_FIELDS = {
+    "holdings": {"Market_Value": parse_number, "Date_Market_Value": parse_iso_date},
+    "stock_quotes": {"Date": parse_iso_date, "Interest_Rate": parse_number},
+}
+
+
+def unreadable_fields(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every text that typing turns into NULL although something is written there, with its row count.
+
+    Both tables are as delivered.  NULL, empty text and spaces alone are not
+    listed.  Texts compare exactly, so each spelling of a mistake has its own
+    row.  Each table is scanned once for all its fields.
+    """
+
+    def of_table(source: str, raw: DataFrame) -> DataFrame:
+        bad = [
+            F.when(
+                (F.trim(name) != "") & parse(name).isNull(),
+                F.struct(F.lit(name).alias("Field"), F.col(name).alias("Text")),
+            )
+            for name, parse in TYPED_FIELDS[source].items()
+        ]
+        found = raw.select(F.explode(F.array_compact(F.array(*bad))).alias("bad")).select("bad.*")
+        counts = found.groupBy("Field", "Text").agg(F.count(F.lit(1)).alias("Row_Count"))
+        return counts.select(F.lit(source).alias("Source"), "Field", "Text", "Row_Count")
+
+    return of_table("holdings", holdings).unionByName(of_table("stock_quotes", quotes))
+
+
 SUMMARY_COUNTS = ("Valued_Holdings", "Unknown_Kind_Holdings", "No_Date_Holdings", "No_Quote_Holdings")
 
 
