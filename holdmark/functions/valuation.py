@@ -49,6 +49,17 @@ def linear_factor(signed_rate: Decimal, days: ColumnOrName) -> Column:
     return (F.lit(1) + rate_literal(signed_rate) * _col(days)).cast(FACTOR)
 
 
+def revalue_sums(base_sum: Column, base_day_sum: Column, day: Column, signed_rate: Decimal) -> Column:
+    """Current value, on ``day``, of many holdings of one kind, from two sums over them.
+
+    ``base_sum`` sums their bases and ``base_day_sum`` each base times its
+    valuation day; days count from 1970-01-01.  Equal to summing each
+    holding's own value, as the rates are linear.
+    """
+    base_days = (base_sum * day - base_day_sum).cast("decimal(29,6)")
+    return (base_sum.cast(VALUE) + (rate_literal(signed_rate) * base_days).cast(VALUE)).cast(VALUE)
+
+
 def revalue_wide(kind: ColumnOrName, base: ColumnOrName, days: ColumnOrName, rates: Rates) -> Column:
     """Current value, as a double, of a recorded value that no exact amount can hold."""
     factors = [F.when(_col(kind) == name, 1 + F.lit(float(rate)) * _col(days)) for name, rate in signed_rates(rates).items()]

@@ -23,6 +23,7 @@ from holdmark.functions import valuation
 from holdmark.functions.parsing import as_of_column
 from holdmark.operators import aggregation, joins, pricing, quality
 from holdmark.operators.typing import as_doubles, holdings_as_doubles, quotes_as_doubles, type_holdings
+from holdmark.plans import book
 from holdmark.plans import report as report_plan
 from holdmark.rates import Rates
 from holdmark.sources import files, synthetic, tables
@@ -30,6 +31,8 @@ from holdmark.sources.storage import new_work_path
 
 # Reporting date of the delivered table snapshot.
 REPORTING_DATE = dt.date(2022, 12, 12)
+# First day of the quote series.
+FIRST_QUOTE_DATE = dt.date(2016, 1, 1)
 # Seed of the synthetic data jobs.
 GENERATOR_SEED = 42
 
@@ -163,6 +166,23 @@ def fluctuation_report_series(spark: SparkSession, folder: str) -> DataFrame:
     return report_plan.fluctuation_report_series(holders, holdings, quotes, series_dates(), Rates())
 
 
+def corrected_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with each asset counted once, at its latest valuation, and none lost for want of a quote."""
+    holders, holdings, quotes = _inputs(spark, folder)
+    return book.corrected_report(holders, holdings, quotes, REPORTING_DATE, Rates())
+
+
+def book_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What all assets of each kind were worth on every day since quotes began."""
+    holdings, quotes = tables.read_holdings(spark, folder), tables.read_quotes(spark, folder)
+    return book.book_value_history(holdings, quotes, FIRST_QUOTE_DATE, REPORTING_DATE, Rates())
+
+
+def rate_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rate-valued kind, what the rates predicted for assets valued again, and what was recorded."""
+    return book.rate_backtest(tables.read_holdings(spark, folder), Rates())
+
+
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as header CSV part files to a fresh shared folder and read it back."""
     out = new_work_path(spark, "report")

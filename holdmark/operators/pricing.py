@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import DateLike, as_of_column, to_date_value
@@ -57,3 +57,24 @@ def prices_as_of(quotes: DataFrame, dates: Sequence[DateLike]) -> Column:
         F.struct(F.lit(d).alias("As_Of"), price.alias("Price")) for d, price in zip(days, latest)
     ]
     return quotes.select(F.array(*pairs)).scalar()
+
+
+def daily_prices(quotes: DataFrame) -> DataFrame:
+    """``Date, Stock_Price`` for every day from the first priced quote to the last.
+
+    A day without a price takes that of the latest day before it.  The result
+    has one row per calendar day, however many holdings there are.
+    """
+    priced = quotes.where(F.col("Date").isNotNull() & F.col("Stock_Price").isNotNull())
+    highest = priced.groupBy("Date").agg(F.max("Stock_Price").alias("Stock_Price"))
+    day_before_next = F.date_sub(F.lead("Date").over(Window.orderBy("Date")), 1)
+    ranges = highest.withColumn("_last", F.coalesce(day_before_next, "Date"))
+    return ranges.select(F.explode(F.sequence("Date", "_last")).alias("Date"), "Stock_Price")
+
+
+def attach_latest_price(df: DataFrame, quotes: DataFrame, day: str = "Date_Market_Value") -> DataFrame:
+    """Every row with the ``Stock_Price`` in force on its ``day``; NULL before the first price."""
+    last_day = quotes.where(F.col("Stock_Price").isNotNull()).select(F.max("Date")).scalar()
+    prices = daily_prices(quotes).withColumnRenamed("Date", "_price_day")
+    keyed = df.withColumn("_day", F.when(F.col(day).isNotNull(), F.least(F.col(day), last_day)))
+    return keyed.join(prices, F.col("_day") == F.col("_price_day"), "left").drop("_day", "_price_day")

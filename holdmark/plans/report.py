@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import DateLike, as_of_column, to_date_value
-from holdmark.functions.valuation import rate_literal, signed_rates
+from holdmark.functions.valuation import revalue_sums, signed_rates
 from holdmark.operators.aggregation import (
     HOLDER_KEY,
     client_totals,
@@ -177,10 +177,7 @@ def fluctuation_report_series(
     for kind, rate in signed_rates(rates).items():
         s0 = F.coalesce(F.col(f"_s0_{kind}"), F.lit(0).cast(AMOUNT))
         s1 = F.coalesce(F.col(f"_s1_{kind}"), F.lit(0))
-        # A * S0 - S1 is the sum of base * days as of this date.
-        base_days = (s0 * as_of_day - s1).cast("decimal(29,6)")
-        moved = (s0.cast(VALUE) + (rate_literal(rate) * base_days).cast(VALUE)).cast(VALUE)
-        current = (current + moved).cast(VALUE)
+        current = (current + revalue_sums(s0, s1, as_of_day, rate)).cast(VALUE)
         any_valued = any_valued | F.col(f"_s0_{kind}").isNotNull()
     moved_wide = [
         F.col(f"_w0_{kind}") + F.lit(float(rate)) * (F.col(f"_w0_{kind}") * as_of_day - F.col(f"_w1_{kind}"))
