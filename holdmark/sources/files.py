@@ -15,7 +15,7 @@ then large files are split too.
 from __future__ import annotations
 
 import uuid
-from typing import Mapping, Optional
+from typing import Callable, Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,14 +99,10 @@ def write_report(report: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with comma-separated part files, each with a header.
 
     NULL and empty text are both written as an empty field; text is written
-    as is, surrounding spaces included.  The rows are written to a new folder
-    beside the old one, which takes its name only when it is complete: a failed
-    run leaves the old report as it was.  The replaced report stays beside it as
-    ``<path>-replaced-<id>``, for the owner of the folder to remove.
+    as is, surrounding spaces included.  See :func:`replace_folder` for what
+    happens to the report before.
     """
-    run = uuid.uuid4().hex
-    new = f"{path.rstrip('/')}-new-{run}"
-    (
+    writer = (
         report.write
         .option("header", True)
         .option("sep", ",")
@@ -115,9 +111,27 @@ def write_report(report: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(new)
     )
-    _swap_in(report.sparkSession, new, path, f"{path.rstrip('/')}-replaced-{run}")
+    replace_folder(report.sparkSession, path, writer.csv)
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Replace the folder at ``path`` with what ``write`` puts into the folder it is given.
+
+    That is a new folder beside the old one, which takes its name only when it
+    is complete: a failed run leaves the old folder as it was.  The replaced one
+    stays beside it as ``<path>-replaced-<id>``, for its owner to remove.
+    """
+    run = uuid.uuid4().hex
+    new = f"{path.rstrip('/')}-new-{run}"
+    write(new)
+    _swap_in(spark, new, path, f"{path.rstrip('/')}-replaced-{run}")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whichever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def _swap_in(spark: SparkSession, new: str, path: str, old: str) -> None:
