@@ -34,7 +34,7 @@ from holdmark.operators.pricing import current_price_value, prices_as_of
 from holdmark.operators.typing import wide_columns
 from holdmark.operators.valuation import value_holdings
 from holdmark.rates import Rates
-from holdmark.schemas import AMOUNT, STOCKS, VALUE, WIDE
+from holdmark.schemas import AMOUNT, RATE_KINDS, STOCKS, VALUE, WIDE
 
 
 def valued_rows(holdings: DataFrame, quotes: DataFrame, as_of: DateLike, rates: Rates) -> DataFrame:
@@ -119,21 +119,37 @@ def fluctuation_report_by_kind(
 # b * (1 + r * (A - d)) on day A, so the owner's current total is
 #   sum over k of  S0_k + r_k * (A * S0_k - S1_k)   +   N_stocks * price(A)
 # with S0_k = sum b and S1_k = sum b * d.  The identity is exact in decimals.
-def _stat_columns(rates: Rates) -> dict[str, Column]:
-    epoch_day = F.unix_date(F.col("Date_Market_Value"))
-    base = F.col("Market_Value")
-    cols = {"Market_Value": base, "_n_stocks": F.when(F.col("Asset") == STOCKS, F.lit(1))}
-    for kind in signed_rates(rates):
-        is_kind = (F.col("Asset") == kind) & base.isNotNull()
-        cols[f"_s0_{kind}"] = F.when(is_kind, base)
-        cols[f"_s1_{kind}"] = F.when(is_kind, base * epoch_day)
+# W0_k and W1_k are the same sums of values that only a double can hold.
+STATISTICS = (
+    "Market_Value",
+    "_n_stocks",
+    WIDE["Market_Value"],
+    *[f"{name}_{kind}" for kind in RATE_KINDS for name in ("_s0", "_s1", "_w0", "_w1")],
+)
+
+
+def owner_statistics(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per priced holding, ``Client_Id`` and what it adds to each of ``STATISTICS``.
+
+    Summed per owner they give the report of any date at any rates, see
+    :func:`report_from_statistics`.
+    """
+    priced = attach_price(holdings.where(F.col("Client_Id").isNotNull()), quotes)
+    kind, epoch_day = F.col("Asset"), F.unix_date("Date_Market_Value")
+    price, recorded = F.col("Stock_Price").cast(AMOUNT), F.col("Market_Value").cast(AMOUNT)
     # The same sums of what exact amounts can't hold, as doubles.
     wide = F.col(WIDE["Market_Value"])
-    cols[WIDE["Market_Value"]] = F.when(~F.col("Asset").eqNullSafe(STOCKS), wide)
-    for kind in signed_rates(rates):
-        cols[f"_w0_{kind}"] = F.when(F.col("Asset") == kind, wide)
-        cols[f"_w1_{kind}"] = F.when(F.col("Asset") == kind, wide * epoch_day)
-    return cols
+    stats = {
+        "Market_Value": F.when(kind == STOCKS, price).otherwise(recorded),
+        "_n_stocks": F.when(kind == STOCKS, F.lit(1)),
+        WIDE["Market_Value"]: F.when(~kind.eqNullSafe(STOCKS), wide),
+    }
+    for name in RATE_KINDS:
+        stats[f"_s0_{name}"] = F.when(kind == name, recorded)
+        stats[f"_s1_{name}"] = F.when(kind == name, recorded * epoch_day)
+        stats[f"_w0_{name}"] = F.when(kind == name, wide)
+        stats[f"_w1_{name}"] = F.when(kind == name, wide * epoch_day)
+    return priced.select("Client_Id", *[stats[n].alias(n) for n in STATISTICS])
 
 
 def fluctuation_report_series(
@@ -151,18 +167,21 @@ def fluctuation_report_series(
     few date-independent statistics and evaluates them per date after the
     owner join, so its cost hardly depends on the number of dates.
     """
+    per_owner = sum_by(owner_statistics(holdings, quotes), ["Client_Id"], STATISTICS)
+    return report_from_statistics(per_owner, holders, quotes, dates, rates)
+
+
+def report_from_statistics(
+    per_owner: DataFrame,
+    holders: DataFrame,
+    quotes: DataFrame,
+    dates: Sequence[DateLike],
+    rates: Rates = Rates(),
+) -> DataFrame:
+    """The report for each of ``dates``, keyed by ``As_Of``, from the summed statistics of every owner."""
     if not dates:
-        raise ValueError("fluctuation_report_series needs at least one date")
-    priced = attach_price(holdings.where(F.col("Client_Id").isNotNull()), quotes)
-    base = priced.withColumn(
-        "Market_Value",
-        F.when(F.col("Asset") == STOCKS, F.col("Stock_Price").cast(AMOUNT))
-        .otherwise(F.col("Market_Value").cast(AMOUNT)),
-    )
-    stat_cols = _stat_columns(rates)
-    stats = base.select("Client_Id", *[c.alias(n) for n, c in stat_cols.items()])
-    per_owner = sum_by(stats, ["Client_Id"], list(stat_cols))
-    totals = regroup_by_holder(per_owner, holders, list(stat_cols))
+        raise ValueError("a report needs at least one date")
+    totals = regroup_by_holder(per_owner, holders, STATISTICS)
 
     days = [to_date_value(d) for d in dates]
     dated = totals.withColumn("_date", F.explode(prices_as_of(quotes, days)))

@@ -27,7 +27,8 @@ STOCKS = "Stocks"
 SAVINGS = "Savings"
 CARS = "Cars"
 PROPERTY = "Property"
-KNOWN_KINDS = (STOCKS, SAVINGS, CARS, PROPERTY)
+RATE_KINDS = (SAVINGS, CARS, PROPERTY)
+KNOWN_KINDS = (STOCKS, *RATE_KINDS)
 
 HOLDERS = T.StructType(
     [

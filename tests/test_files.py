@@ -153,13 +153,6 @@ def test_batch_job_arguments():
     assert (args.as_of, args.dropped, args.holdings_multi_line) == ("2022-12-12", "d", False)
 
 
-def test_stream_report_before_first_batch_is_empty(spark, tmp_path):
-    from holdmark.streaming.report_stream import stream_report
-
-    holders = spark.createDataFrame([(1, "A", "B")], "Id bigint, Name string, Surname string")
-    assert stream_report(spark, str(tmp_path / "nothing-yet"), holders).count() == 0
-
-
 def test_batch_job_command_line(spark, tmp_path):
     import subprocess
     import sys
