@@ -1,24 +1,21 @@
-"""Scoring texts with a hierarchical Pitman-Yor language model.
+"""Scoring texts with a hierarchical Pitman-Yor language model of word pairs.
 
-Every context has a restaurant whose customers are the words read there.  The contexts are
-those of the document, such as its language, and all share one parent: each table of a
-context is a customer of the parent, whose own tables draw from a uniform base.  So a word
-that a context has rarely or never seen is judged by what the others know of it.
+Every word has a restaurant whose customers are the words read right after it.  All these
+restaurants share one parent: each of their tables is a customer there, and the parent's
+own tables draw from a uniform base.  So a word is judged by the word before it, and where
+the two were rarely or never seen together, by how many different words it follows.
 
-Seats are sampled by Gibbs sweeps.  Given the totals of every restaurant, the seats of one
-word do not depend on other words, so words are dealt over all tasks and each is swept
-where it lies.  A first pass finds the totals, a second one averages the predictive
-probabilities of several sweeps.
+Seats are sampled pair by pair.  Given the totals of its two words, the seats of a pair do
+not depend on other pairs, so pairs are dealt over all tasks.  A pair read once has one
+table; the others are seated again in each of a few rounds, with new totals after each.
 
-To score, the most frequent words (at most FREQUENT, whatever the corpus) are sent to all
-tasks; the other words of a document are looked up by a join.
+Words are known by a 64-bit hash, so that pairs are small to count and look up.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +27,46 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdmark.llm.text import as_table, whole_text
 
-#: The token after the last word; words hold no white space.
+#: The token after the last word, and the one before the first; words hold no white space.
 END = b"\n"
 
-#: Words that make up 1/FREQUENT of all tokens or more are broadcast; there can't be more of them than that.
-FREQUENT = 100_000
-
-#: So many contexts, the most common ones, have their own restaurant; all others share one.
-CONTEXTS = 31
-
-STRENGTH, BURN_IN, SWEEPS, TRIES = 1.0, 3, 4, 2
+STRENGTH, ROUNDS, SWEEPS, TRIES = 1.0, 2, 4, 2
 
 #: Up to so many customers of a word sit down one by one, later ones in groups of 1/CAREFUL of those seated.
 CAREFUL = 16
 
-WORDS_AT_ONCE = 200_000
+#: Tokens whose pairs are counted together, and words whose hashes a task remembers.
+TOKENS_AT_ONCE, REMEMBERED = 2_000_000, 500_000
+
+PAIRS_AT_ONCE = 200_000
 
 
 def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]  # of bytes: ASCII letters and ASCII white space only
 
 
+class Hashes(dict):
+    """The hash of each word, worked out when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return found
+
+    def of(self, text: str) -> np.ndarray:
+        """The hashes of END and of all tokens of a text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return np.array([*map(self.__getitem__, [END, *tokens_of(text)])], np.int64)
+
+
+def pairs_of(before: np.ndarray, words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs, with the sum of times for each."""
+    key = before * 0x2545F4914F6CDD1D + words
+    order = np.argsort(key)
+    first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+    return before[order[first]], words[order[first]], np.add.reduceat(times[order], first)
+
+
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """The number of tables that the customers of each dish take, given the weight of a new table.
 
@@ -79,227 +95,161 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     return tables
 
 
-@dataclass
-class Totals:
-    """What the seats of one word need to know of all others."""
-
-    customers: np.ndarray  # of each context: its tokens
-    tables: np.ndarray
-    parent_tables: float
-    base: float  # probability of each word before anything is read
-    discount: float
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes, waiting, size = Hashes(), [], 0
 
-    def parent(self, customers, tables):
-        """The parent's probability of words with these customers and tables there."""
-        d = self.discount
-        top = customers - d * tables + (STRENGTH + d * self.parent_tables) * self.base
-        return top / (self.tables.sum() + STRENGTH)
+    def count() -> pa.RecordBatch:
+        found = pairs_of(*map(np.concatenate, zip(*waiting)))
+        return pa.RecordBatch.from_arrays([*map(pa.array, found)], names=["before", "word", "n"])
 
-    def contexts(self, counts, tables, parent):
-        """Each context's probability of words with these counts and tables there."""
-        d = self.discount
-        top = counts - d * tables + (STRENGTH + d * self.tables) * np.asarray(parent)[..., None]
-        return top / (self.customers + STRENGTH)
-
-
-def sweep(counts: np.ndarray, totals: Totals, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, float]:
-    """For words (rows) by context: average predictive probabilities, average tables, and the average tables at the parent.
-
-    Words with the same counts have the same distribution over seats, so one chain stands for all of them.
-    """
-    counts, word, times = np.unique(counts, axis=0, return_inverse=True, return_counts=True)
-    tables = np.minimum(counts, 1)
-    above = np.ones(len(counts), np.int64)
-    probabilities, n_tables, n_above = np.zeros(counts.shape), np.zeros(counts.shape[1]), 0.0
-    d = totals.discount
-    for i in range(BURN_IN + SWEEPS):
-        parent = totals.parent(tables.sum(axis=1), above)
-        for k in range(counts.shape[1]):
-            tables[:, k] = seat(counts[:, k], (STRENGTH + d * totals.tables[k]) * parent, d, rng)
-        new = np.full(len(counts), (STRENGTH + d * totals.parent_tables) * totals.base)
-        above = seat(tables.sum(axis=1), new, d, rng)
-        if i >= BURN_IN:
-            parent = totals.parent(tables.sum(axis=1), above)
-            probabilities += totals.contexts(counts, tables, parent) / SWEEPS
-            n_tables += times @ tables / SWEEPS
-            n_above += times @ above / SWEEPS
-    return probabilities[word.ravel()], n_tables, n_above
-
-
-def _counted(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seen: dict[int, Counter] = {}
-        for context, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen.setdefault(context, Counter()).update(tokens_of(text.as_py()))
-        for context, words in seen.items():
-            columns = [pa.array([*words], pa.binary()), pa.array([context] * len(words), pa.int32()), pa.array([*words.values()])]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+        for learned, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = hashes.of(text.as_py())
+            waiting.append((found[:-1], found[1:], np.full(len(found) - 1, int(learned))))
+            size += len(found)
+            if size >= TOKENS_AT_ONCE:
+                yield count()
+                waiting, size = [], 0
+    if waiting:
+        yield count()
 
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in larger batches, as sweeps take little longer for many words than for few."""
+    """The same rows in larger batches, as sweeps take little longer for many pairs than for few."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if sum(b.num_rows for b in waiting) >= WORDS_AT_ONCE:
+        if sum(b.num_rows for b in waiting) >= PAIRS_AT_ONCE:
             yield pa.concat_batches(waiting)
             waiting = []
     if waiting:
         yield pa.concat_batches(waiting)
 
 
-def _counts(batch: pa.RecordBatch) -> np.ndarray:
-    return np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], axis=1).astype(np.int64)
+def _seated(discount: float):
+    """For rows of a key's columns, customers and the weight of a new table: the tables, on average over several sweeps."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([1, TaskContext.get().partitionId()])
+        for batch in _together(batches):
+            *keys, customers, new = batch.columns
+            customers, new = customers.to_numpy(), new.to_numpy()
+            tables = sum(seat(customers, new, discount, rng) for _ in range(SWEEPS)) / SWEEPS
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(tables, pa.float64())], names=[*batch.schema.names[:-2], "tables"])
+
+    return run
+
 
+class Model:
+    """What was read, with its seats.
 
-def score(
-    docs: DataFrame, learn: Column, context: Column, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+    pairs has before, word, n and tables for every pair, those that only occur in texts not learned from with n = 0.
+    words has for every word read: word, n (its tokens, which is also how many words were read after it), followers (the
+    tables of its restaurant) and p, the parent's probability of it.  unknown is the probability of any other word.
+    """
+
+    def __init__(self, texts: DataFrame):
+        counted = texts.select("learned", "text").mapInArrow(_counted, "before long, word long, n long")
+        pairs = as_table(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pair-counts")
+        sizes = {r["n"]: r["count"] for r in pairs.where("n IN (1, 2)").groupBy("n").count().collect()}
+        once, twice = sizes.get(1, 0), sizes.get(2, 0)
+        self.discount = (once + 0.5) / (once + 2 * twice + 1)
+        seldom = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double"))
+        often = pairs.where("n > 1").withColumn("tables", F.lit(1.0))
+        self._total(seldom.unionByName(often))
+        new = (STRENGTH + self.discount * F.col("followers")) * F.col("p")
+        for _ in range(ROUNDS):
+            rows = self._with_words(often).select("before", "word", "n", F.col("n").alias("customers"), new.alias("new"))
+            seated = rows.mapInArrow(_seated(self.discount), "before long, word long, n long, tables double")
+            often = as_table(seated, "pair-tables")
+            self.pairs = seldom.unionByName(often)
+            self._total(self.pairs)
+
+    def _total(self, pairs: DataFrame) -> None:
+        """Sums up the tables by word and seats them at the parent."""
+        read = pairs.where("n > 0")
+        after = read.groupBy("before").agg(F.sum("tables").alias("followers"))
+        words = read.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tables").alias("served"))
+        words = as_table(words.join(after, F.col("word") == F.col("before")).drop("before"), "word-counts")
+        whole = words.agg(F.count(F.lit(1)).alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "served")]).first()
+        self.n_words, self.n_tokens = whole["words"], int(whole["n"])
+        base, d = 1 / (self.n_words + 1), self.discount
+        new = F.lit((STRENGTH + d * self.n_words) * base)
+        rows = words.select("*", F.round("served").cast("long").alias("customers"), new.alias("new"))
+        seated = rows.select("word", "n", "followers", "served", "customers", "new").mapInArrow(
+            _seated(d), "word long, n long, followers double, served double, tables double"
+        )
+        seated = as_table(seated, "word-tables")
+        tables = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+        rest, total = (STRENGTH + d * tables) * base, float(whole["served"]) + STRENGTH
+        self.words = seated.select("word", "n", "followers", ((F.col("served") - d * F.col("tables") + rest) / total).alias("p"))
+        self.unknown = rest / total
+
+    def _with_words(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with read and followers of the first word, known and p of the second; NULL for unknown words."""
+        first = self.words.select(F.col("word").alias("before"), F.col("n").alias("read"), "followers")
+        second = self.words.select("word", F.col("n").alias("known"), "p")
+        return pairs.join(first, "before", "left").join(second, "word", "left")
+
+    def judged(self) -> DataFrame:
+        """All pairs with known, the second word's tokens, and p, its probability after the first."""
+        read, followers, known = (F.coalesce(c, F.lit(0)) for c in ("read", "followers", "known"))
+        parent = F.coalesce("p", F.lit(self.unknown))
+        own = F.col("n") - self.discount * F.col("tables") + (STRENGTH + self.discount * followers) * parent
+        return self._with_words(self.pairs).select("before", "word", known.alias("known"), (own / (read + STRENGTH)).alias("p"))
+
+
+def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's log10 probability under the model learned from the rows where learn is true.
 
     Tokens are the words, A-Z in lower case, and one end.  base_score is that of the
-    add-one unigram model.  NULL text counts as empty (only the end), a NULL context is a
-    context of its own, and a NULL in learn means false.  Repeated rows are scored each for
-    itself.  With nothing to learn from, every token is an unknown word of probability one.
+    add-one unigram model.  NULL text counts as empty (only the end), and a NULL in learn
+    means false.  Repeated rows are scored each for itself.  With nothing to learn from,
+    every token is an unknown word of probability one.
 
     Returns id_col, learned, n_tokens, n_known (tokens seen while learning), train_tokens,
     base_score and score.
     """
-    name = F.coalesce(context.cast("string"), F.lit(""))
-    common = [r[0] for r in docs.groupBy(name.alias("c")).count().orderBy(F.desc("count"), "c").limit(CONTEXTS).collect()]
-    n_contexts = len(common) + 1
-    number = F.coalesce(F.array_position(F.array(*[F.lit(c) for c in common]).cast("array<string>"), name), F.lit(0))
     rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.coalesce(learn, F.lit(False)).alias("learned"),
-        number.cast("int").alias("context"),  # 0: all other contexts
-        whole_text(text_col).alias("text"),
+        F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), whole_text(text_col).alias("text")
     )
-
-    seen = T.StructType().add("word", T.BinaryType()).add("context", T.IntegerType()).add("n", T.LongType())
-    counted = rows.where("learned").select("context", "text").mapInArrow(lambda b: _counted(b, to_arrow_schema(seen)), seen)
-    columns = [f"c{k}" for k in range(n_contexts)]
-    words = as_table(
-        counted.groupBy("word").agg(
-            *[F.sum(F.when(F.col("context") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(columns)]
-        ),
-        "word-counts",
-    )
-    count = sum((F.col(c) for c in columns), F.lit(0))
-    whole = words.agg(
-        F.count(F.lit(1)).alias("words"),
-        F.count_if(count == 1).alias("once"),
-        F.count_if(count == 2).alias("twice"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns],
-        *[F.count_if(F.col(c) > 0).alias(f"t{c}") for c in columns],
-    ).first()
-    customers = np.array([float(whole[c]) for c in columns])
-    n_train, n_words = int(customers.sum()), whole["words"]
-    totals = Totals(
-        customers,
-        np.array([float(whole[f"t{c}"]) for c in columns]),
-        float(n_words),
-        1 / (n_words + 1),
-        (whole["once"] + 0.5) / (whole["once"] + 2 * whole["twice"] + 1),
-    )
-
-    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([1, TaskContext.get().partitionId()])
-        for batch in _together(batches):
-            _, tables, above = sweep(_counts(batch), totals, rng)
-            yield pa.RecordBatch.from_arrays([pa.array([[*tables, above]])], names=["tables"])
-
-    each = words.mapInArrow(seats, "tables array<double>").select(F.posexplode("tables").alias("k", "tables"))
-    found = {row["k"]: row["n"] for row in each.groupBy("k").agg(F.sum("tables").alias("n")).collect()}
-    if found:
-        totals.tables = np.array([found[k] for k in range(n_contexts)])
-        totals.parent_tables = found[n_contexts]
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([2, TaskContext.get().partitionId()])
-        for batch in _together(batches):
-            counts = _counts(batch)
-            logs = np.log10(sweep(counts, totals, rng)[0]).astype(np.float32)
-            columns = [batch.column(0), pa.array(counts.sum(axis=1)), pa.array([*logs], pa.list_(pa.float32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "logs"])
-
-    model = as_table(words.mapInArrow(predict, "word binary, n long, logs array<float>"), "word-probabilities")
-    frequent = {
-        bytes(row["word"]): (row["n"], np.array(row["logs"]))
-        for row in model.where(F.col("n") * FREQUENT >= n_train).collect()
-    }
-    unknown = np.log10(totals.contexts(0, 0, totals.parent(0, 0)))
-    spread = float(np.log10(n_train + n_words + 1))
-    return _scored(rows, model, frequent, unknown, spread).select(
-        F.col("id").alias(id_col), "learned", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score"
-    )
-
-
-def _scored(
-    rows: DataFrame, model: DataFrame, frequent: dict[bytes, tuple], unknown: np.ndarray, spread: float
-) -> DataFrame:
-    """Sums over the tokens of each row: frequent words where it is read, the others after a join with the model."""
+    model = Model(rows)
     parts = (
         T.StructType()
         .add("row", T.LongType())
         .add("id", rows.schema["id"].dataType)
         .add("learned", T.BooleanType())
-        .add("word", T.BinaryType())
-        .add("context", T.IntegerType())
+        .add("before", T.LongType())
+        .add("word", T.LongType())
         .add("times", T.LongType())
-        .add("known", T.LongType())
-        .add("base", T.DoubleType())
-        .add("score", T.DoubleType())
     )
     arrow = to_arrow_schema(parts)
-    names = {word: i for i, word in enumerate(frequent)}
-    bases = np.array([np.log10(n + 1) - spread for n, _ in frequent.values()])
-    logs = np.array([values for _, values in frequent.values()]).reshape(len(frequent), len(unknown))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+        row, hashes = TaskContext.get().partitionId() << 33, Hashes()
         for batch in batches:
-            whole, rare = [], []
-            for id_, learned, context, text in zip(*[batch.column(i).to_pylist() for i in range(3)], batch.column(3)):
-                tokens = tokens_of(text.as_py())
-                places = [*map(names.get, tokens)]
-                here = np.array([i for i in places if i is not None], np.int64)
-                others = Counter(w for w, i in zip(tokens, places) if i is None)
-                sums = (bases[here].sum(), logs[here, context].sum()) if len(here) else (0.0, 0.0)
-                own = END + row.to_bytes(8, "big")  # no word, and another key for each row, so the join deals them evenly
-                whole.append((row, id_, learned, own, None, len(tokens), len(here), *map(float, sums)))
-                rare += [(row, None, None, word, context, n, None, None, None) for word, n in others.items()]
+            for i, text in enumerate(batch.column(2)):
+                found = hashes.of(text.as_py())
+                pairs = pairs_of(found[:-1], found[1:], np.ones(len(found) - 1, np.int64))
+                size = len(pairs[0])
+                # The id and the flag stand in one part of each row only.
+                own = [pa.concat_arrays([c.slice(i, 1), pa.nulls(size - 1, c.type)]) for c in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, row)), *own, *map(pa.array, pairs)], schema=arrow)
                 row += 1
-            for some in (whole, rare):
-                if some:
-                    columns = [pa.array(c, f.type) for c, f in zip(zip(*some), arrow)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=arrow)
-
-    read = rows.mapInArrow(run, parts)
-    times = F.col("times")
-    base = F.log10(F.coalesce("n", F.lit(0)) + 1) - spread
-    unseen = F.get(F.array(*[F.lit(float(u)) for u in unknown]), F.col("context"))
-    of_model = F.coalesce(F.get("logs", F.col("context")).cast("double"), unseen)
-    is_row = F.col("context").isNull()
+
+    times, spread = F.col("times"), float(np.log10(model.n_tokens + model.n_words + 1))
     return (
-        read.alias("r")
-        .join(model.alias("m"), F.col("r.word") == F.col("m.word"), "left")
-        .select(
-            "row",
-            "id",
-            "learned",
-            F.when(is_row, times).alias("n_tokens"),
-            F.when(is_row, F.col("known")).when(F.col("n") > 0, times).otherwise(0).alias("known"),
-            F.when(is_row, F.col("base")).otherwise(times * base).alias("base"),
-            F.when(is_row, F.col("score")).otherwise(times * of_model).alias("score"),
-        )
+        rows.mapInArrow(run, parts)
+        .join(model.judged(), ["before", "word"])
         .groupBy("row")
         .agg(
-            F.max("id").alias("id"),
+            F.max("id").alias(id_col),
             F.max("learned").alias("learned"),
-            F.max("n_tokens").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            F.sum("base").alias("base_score"),
-            F.sum("score").alias("score"),
+            F.sum("times").alias("n_tokens"),
+            F.sum(F.when(F.col("known") > 0, times).otherwise(0)).alias("n_known"),
+            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+            F.sum(times * (F.log10(F.col("known") + 1) - spread)).alias("base_score"),
+            F.sum(times * F.log10("p")).alias("score"),
         )
+        .drop("row")
     )

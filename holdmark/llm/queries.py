@@ -118,7 +118,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under a model that has not seen one in seven of them."""
     docs = documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scored = language_model.score(docs, ~held_out, F.col("lang"))
+    scored = language_model.score(docs, ~held_out)
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
