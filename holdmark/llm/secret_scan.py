@@ -35,7 +35,14 @@ ASSIGN = Rule(
 )
 ACCESS = Rule("access", "AKIA[A-Z0-9]{12,}")
 HEX = Rule("hex", "[0-9a-f]{32,}")
-PRIVATE_KEY = Rule("private_key", "-----BEGIN [A-Z ]*KEY-----")
+#: From the BEGIN line to the END line, or if that is missing, to the last line of base64; lines may end in an escaped \\n.
+PRIVATE_KEY = Rule(
+    "private_key",
+    "-----BEGIN [A-Z ]*KEY-----(?:"
+    r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]*KEY-----"
+    r"|(?:\s*+(?:\\[rn])*+(?:Proc-Type|DEK-Info):(?:(?!\\[rn])[^\r\n])*+)*+"
+    r"(?:(?:[\t ]*+(?:[\r\n]|\\[rn]))++[\t >#]*+[A-Za-z0-9+/=]++(?=[\t ]*+(?:[\r\n\\\"']|$))|[\t ]++[A-Za-z0-9+/=]{40,}+)*+)",
+)
 HUB_TOKEN = Rule("hub_token", "gh[pousr]_[A-Za-z0-9]{36,}")
 WEB_TOKEN = Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")
 
