@@ -36,16 +36,12 @@ DEVIATIONS = 4.5
 #: Names of the model's own inputs; words never hold a space.
 BIAS, CUT = " bias", " cut"
 
-
-#: Words count by so many first bytes, so that forms of a word are one feature.
-STEM = 5
-
 PUNCTUATION = bytes.maketrans(b".,;:!?\"'()[]", b" " * 12)
 
 
-def stems(text: str) -> set[bytes]:
-    """The different word stems of a text, A-Z in lower case."""
-    return {word[:STEM] for word in text.encode().lower().translate(PUNCTUATION).split()}
+def words_of(text: str) -> set[bytes]:
+    """The different words of a text, A-Z in lower case."""
+    return set(text.encode().lower().translate(PUNCTUATION).split())
 
 
 class Rows:
@@ -109,7 +105,7 @@ def best_cut(found: np.ndarray, label: np.ndarray) -> float:
 
 def fit_chain(texts: list[str], labels: np.ndarray) -> dict[bytes | str, list[float]]:
     """For each word, BIAS and each label's number: its weight in the model of each label; for CUT the labels' least probabilities."""
-    found = [stems(text) for text in texts]
+    found = [words_of(text) for text in texts]
     seen = Counter(word for words in found for word in words)
     vocabulary = sorted(w for w, n in seen.items() if LEAST_ROWS <= n <= MOST_SHARE * len(texts))
     vocabulary = [w for w, told in zip(vocabulary, telling(found, vocabulary, labels)) if told]
@@ -188,7 +184,7 @@ def score(
         for batch in batches:
             found = np.full((len(chain), batch.num_rows), np.nan)
             if model:
-                rows = Rows([numbered(stems(text.as_py()), number) for text in batch.column(1)])
+                rows = Rows([numbered(words_of(text.as_py()), number) for text in batch.column(1)])
                 for k in range(len(chain)):
                     own = weights[:, k]
                     before = sum(found[i] * own[number[b" %d" % i]] for i in range(k))
