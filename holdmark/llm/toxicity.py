@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdmark.llm.text import whole_text
 
-#: Labelled rows to fit on at most: those with the smallest hash of their id.
+#: Labelled rows to fit on at most: of each combination of labels those with the smallest hash of their id.
 LABELLED_ROWS = 10_000
 
 FOLDS, STEPS, RATE, PENALTY = 3, 200, 0.1, 1e-4
@@ -92,22 +94,33 @@ def fit(rows: Rows, extra: np.ndarray, label: np.ndarray, use: np.ndarray, n_wor
     return weights
 
 
-def best_cut(found: np.ndarray, label: np.ndarray) -> float:
-    """The least probability to count as a yes: where precision and recall are best together (F1), midway to the next lower one."""
+def best_cut(found: np.ndarray, label: np.ndarray, stands_for: np.ndarray) -> float:
+    """The least probability to count as a yes: where precision and recall are best together (F1), midway to the next lower one.
+
+    Without any row that has the label, no probability reaches it.
+    """
+    if not label.any():
+        return np.inf
     order = np.argsort(-found, kind="stable")
-    hits = np.cumsum(label[order])
-    f1 = 2 * hits / (np.arange(1, len(found) + 1) + label.sum())
+    hits = np.cumsum((label * stands_for)[order])
+    f1 = 2 * hits / (np.cumsum(stands_for[order]) + hits[-1])
     ordered = found[order]
     f1[:-1][ordered[:-1] == ordered[1:]] = 0  # equal probabilities can't be told apart
     best = int(np.argmax(f1))
     return float(ordered[best] + ordered[best + 1]) / 2 if best + 1 < len(found) else 0.5
 
 
-def fit_chain(texts: list[str], labels: np.ndarray) -> dict[bytes | str, list[float]]:
-    """For each word, BIAS and each label's number: its weight in the model of each label; for CUT the labels' least probabilities."""
+def fit_chain(texts: list[str], labels: np.ndarray, stands_for: np.ndarray) -> dict[bytes | str, list[float]]:
+    """For each word, BIAS and each label's number: its weight in the model of each label; for CUT the labels' least probabilities.
+
+    Each row stands for so many labelled rows.
+    """
     found = [words_of(text) for text in texts]
     seen = Counter(word for words in found for word in words)
-    vocabulary = sorted(w for w, n in seen.items() if LEAST_ROWS <= n <= MOST_SHARE * len(texts))
+    vocabulary = sorted(w for w, n in seen.items() if n >= LEAST_ROWS)
+    number = {word: i for i, word in enumerate(vocabulary)}
+    share = Rows([numbered(words, number) for words in found]).gradient(stands_for / stands_for.sum(), len(vocabulary))
+    vocabulary = [w for w, x in zip(vocabulary, share) if x <= MOST_SHARE]
     vocabulary = [w for w, told in zip(vocabulary, telling(found, vocabulary, labels)) if told]
     number = {word: i for i, word in enumerate(vocabulary)}
     rows = Rows([numbered(words, number) for words in found])
@@ -117,12 +130,12 @@ def fit_chain(texts: list[str], labels: np.ndarray) -> dict[bytes | str, list[fl
     for label in labels.T:
         ahead = np.zeros(len(texts))
         for k in range(FOLDS):
-            part = fit(rows, extra, label, (fold != k).astype(float), len(vocabulary))
+            part = fit(rows, extra, label, (fold != k) * stands_for, len(vocabulary))
             score = rows.dot(part[: len(vocabulary)]) + extra @ part[len(vocabulary) :]
             ahead[fold == k] = probability(score)[fold == k]
-        models.append(fit(rows, extra, label, np.ones(len(texts)), len(vocabulary)))
+        models.append(fit(rows, extra, label, stands_for, len(vocabulary)))
         extra = np.column_stack([extra, ahead])
-        cuts.append(best_cut(ahead, label))
+        cuts.append(best_cut(ahead, label, stands_for))
     names = [*vocabulary, BIAS, *[f" {i}" for i in range(labels.shape[1])]]
     return {name: [float(m[i]) if i < len(m) else 0.0 for m in models] for i, name in enumerate(names)} | {CUT: cuts}
 
@@ -130,28 +143,44 @@ def fit_chain(texts: list[str], labels: np.ndarray) -> dict[bytes | str, list[fl
 WEIGHTS = T.StructType([T.StructField("name", T.BinaryType()), T.StructField("weights", T.ArrayType(T.DoubleType()))])
 
 
+def shares(sizes: list[int], room: int) -> list[int]:
+    """How many rows each group gets: small groups all of theirs, the others equally many."""
+    given = [0] * len(sizes)
+    for left, i in zip(range(len(sizes), 0, -1), sorted(range(len(sizes)), key=sizes.__getitem__)):
+        given[i] = min(sizes[i], -(-room // left))
+        room -= given[i]
+    return given
+
+
 def train(
     docs: DataFrame, labels: DataFrame, chain: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text"
 ) -> dict[bytes, np.ndarray]:
     """The weights of a chain over the 0/1 columns of labels, in the given order; empty without labelled rows."""
     complete = labels.select(F.col(id_col), *[F.col(c).cast("double").alias(c) for c in chain]).dropna()
-    sample = complete.orderBy(F.xxhash64(id_col), id_col).limit(LABELLED_ROWS)
+    groups = complete.groupBy(*chain).count().orderBy(*chain).collect()
+    sample = complete.limit(0).withColumn("stands_for", F.lit(1.0))
+    for group, n in zip(groups, shares([g["count"] for g in groups], LABELLED_ROWS)):
+        if n:
+            own = complete.where(reduce(and_, [F.col(c) == group[c] for c in chain]))
+            some = own.orderBy(F.xxhash64(id_col), id_col).limit(n)
+            sample = sample.unionByName(some.withColumn("stands_for", F.lit(group["count"] / n)))
     rows = docs.select(F.col(id_col), whole_text(text_col).alias("body")).join(F.broadcast(sample), id_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
         for batch in batches:
             texts += batch.column(0).to_pylist()
-            marks += zip(*[batch.column(i + 1).to_pylist() for i in range(len(chain))])
+            marks += zip(*[column.to_pylist() for column in batch.columns[1:]])
         if texts:
-            model = fit_chain(texts, np.array(marks))
+            *labels, stands_for = np.array(marks).T
+            model = fit_chain(texts, np.stack(labels, axis=1), stands_for)
             names = [n if isinstance(n, bytes) else n.encode() for n in model]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.binary()), pa.array(list(model.values()), pa.list_(pa.float64()))],
                 schema=to_arrow_schema(WEIGHTS),
             )
 
-    fitted = rows.select("body", *chain).repartition(1).mapInArrow(run, WEIGHTS)
+    fitted = rows.select("body", *chain, "stands_for").repartition(1).mapInArrow(run, WEIGHTS)
     return {bytes(row["name"]): np.array(row["weights"]) for row in fitted.collect()}
 
 
