@@ -8,19 +8,20 @@ costs no more than the stage it was working on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdmark.llm import line_dedup, packing, secret_scan, simhash, toxicity
 from holdmark.llm.queries import documents, vocabulary
+from holdmark.llm.text import whole_text
 from holdmark.sources.storage import new_work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic; without a model, all."""
     scored = toxicity.score(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = scored.where("is_toxic").select(F.col("doc_id").alias("rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected")), "left_anti")
+    rejected = scored.where("is_toxic").select(_row(F.col("text_hash")).alias("rejected")).distinct()
+    return docs.join(rejected, _row() == F.col("rejected"), "left_anti")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,10 +30,11 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    """The document with the smallest id of each group of near-duplicates; one row where it repeats."""
+    rows = docs.withColumn("row", _row())
+    groups = simhash.near_duplicates(rows, id_col="row")
+    gone = groups.where(F.col("row") != F.col("component_id")).select(F.col("row").alias("gone")).distinct()
+    return rows.join(gone, F.col("row") == F.col("gone"), "left_anti").dropDuplicates(["row"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +48,12 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return packing.pack(docs, vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _row(text_hash: Column | None = None) -> Column:
+    """What tells rows apart where ids are missing or repeat: the id, missing ones last, and the text's hash."""
+    text_hash = F.xxhash64(whole_text()) if text_hash is None else text_hash
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_hash.alias("text"))
+
+
 def _with_text(docs: DataFrame, changed: DataFrame, text) -> DataFrame:
     """The columns of docs from changed, with this text and its length."""
     texts = changed.withColumn("text", text)

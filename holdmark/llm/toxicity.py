@@ -196,13 +196,15 @@ def score(
     NULL text counts as empty; labels that are NULL are not trained on; repeated rows get
     equal probabilities.  Without any labelled row all results are NULL.
 
-    Returns id_col and for each label p_<label>, its probability, and is_<label>, the decision.
+    Returns id_col and for each label p_<label>, its probability, and is_<label>, the decision;
+    and text_hash, which tells rows with equal ids apart.
     """
     model = train(docs, labels, chain, id_col, text_col)
     schema = T.StructType(
         [T.StructField(id_col, docs.schema[id_col].dataType)]
         + [T.StructField(f"p_{c}", T.DoubleType()) for c in chain]
         + [T.StructField(f"is_{c}", T.BooleanType()) for c in chain]
+        + [T.StructField("text_hash", T.LongType())]
     )
 
     number = {name: i for i, name in enumerate(model)}
@@ -220,6 +222,6 @@ def score(
                     found[k] = probability(rows.dot(own) + own[number[BIAS.encode()]] + before)
             arrays = [pa.array(column, from_pandas=True) for column in found]
             arrays += [pa.array(column >= cut, mask=np.isnan(column)) for column, cut in zip(found, cuts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], schema=to_arrow_schema(schema))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays, batch.column(2)], schema=to_arrow_schema(schema))
 
-    return docs.select(F.col(id_col), whole_text(text_col)).mapInArrow(run, schema)
+    return docs.select(F.col(id_col), whole_text(text_col), F.xxhash64(whole_text(text_col))).mapInArrow(run, schema)
