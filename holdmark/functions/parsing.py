@@ -38,8 +38,7 @@ def parse_amount(text: ColumnOrName) -> Column:
 
 def parse_wide_amount(text: ColumnOrName) -> Column:
     """Double from plain number text that :func:`parse_amount` can't give exactly, else NULL."""
-    t = F.trim(_col(text))
-    return F.when(~t.rlike(EXACT_NUMBER) & t.rlike(PLAIN_NUMBER), t.try_cast(T.DoubleType()))
+    return F.when(parse_amount(text).isNull(), parse_number(text))
 
 
 def parse_number(text: ColumnOrName) -> Column:

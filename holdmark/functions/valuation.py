@@ -1,6 +1,6 @@
 """Column functions of the valuation: days held, base value and current value.
 
-All money arithmetic is exact: amounts are ``AMOUNT`` decimals, the factor
+All money arithmetic is exact: recorded values are ``AMOUNT`` decimals, the factor
 ``1 + rate * days`` is a ``FACTOR`` decimal and their product a ``VALUE``
 decimal, so no digit is lost before the final rounding.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import ColumnOrName, _col
 from holdmark.rates import Rates
-from holdmark.schemas import AMOUNT, CARS, FACTOR, PROPERTY, RATE, SAVINGS, STOCKS, VALUE
+from holdmark.schemas import AMOUNT, CARS, FACTOR, PRICE, PROPERTY, RATE, SAVINGS, STOCKS, VALUE
 
 
 def rate_literal(rate: Decimal) -> Column:
@@ -39,8 +39,8 @@ def days_held(as_of: Column, valuation_date: ColumnOrName) -> Column:
 def base_value(kind: ColumnOrName, day_price: ColumnOrName, recorded: ColumnOrName) -> Column:
     """Stocks take the price of their valuation day; other kinds keep the recorded value."""
     return (
-        F.when(_col(kind) == STOCKS, _col(day_price).cast(AMOUNT))
-        .otherwise(_col(recorded).cast(AMOUNT))
+        F.when(_col(kind) == STOCKS, _col(day_price).cast(PRICE))
+        .otherwise(_col(recorded).cast(PRICE))
     )
 
 
@@ -78,8 +78,9 @@ def revalue(
     Stocks are marked to the current price whatever their base; the other
     three kinds move linearly with their per-day rate, without a floor.
     """
-    k, b = _col(kind), _col(base).cast(AMOUNT)
-    value = F.when(k == STOCKS, current_price.cast(AMOUNT).cast(VALUE))
+    # The base of a rate-valued kind is a recorded value, so it is an AMOUNT.
+    k, b = _col(kind), _col(base).try_cast(AMOUNT)
+    value = F.when(k == STOCKS, current_price.cast(PRICE).cast(VALUE))
     for name, rate in signed_rates(rates).items():
         value = value.when(k == name, (b * linear_factor(rate, days)).cast(VALUE))
     return value

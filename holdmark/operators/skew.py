@@ -4,11 +4,17 @@ A hash join sends every row of a key to one task.  When one owner holds a
 large share of all holdings, that task holds the share.  Here the large
 side is first counted per key (a map-side partial aggregate, one narrow row
 per key and task).  A key is *hot* when it has at least ``rows_per_bucket``
-rows, whatever their share.  Spark's own size check decides whether the table
-of hot keys is broadcast.  Each hot key's large-side rows are spread
+rows, whatever their share.  Each hot key's large-side rows are spread
 over ``ceil(count / rows_per_bucket)`` buckets and its small-side rows are
 copied into every bucket; the join then matches on the key and the bucket.
 
+The table of hot keys is computed when the join is built, and read back from
+the shared folder: only then does Spark know that it is small and broadcasts
+it.  Planned as a subquery it would look as large as the large side, and all
+rows would first be shuffled by the very key that is to be split.  With at most
+one row per ``rows_per_bucket`` large-side rows it stays small; should it ever
+outgrow Spark's broadcast limit, Spark shuffles for it.
+
 Every bucket holds all of the key's small-side rows, so whichever bucket a
 large-side row lands in it meets exactly the partners a plain join would
 give it: the result equals the plain join row for row.
@@ -26,6 +32,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdmark.sources.storage import written_table
+
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 _BUCKETS = "_hot_buckets"
@@ -79,7 +87,7 @@ def split_hot_join(
 
 
 def _salted_join(large, small, large_key, small_key, how, rows_per_bucket, seed):
-    hot = hot_keys(large, large_key, rows_per_bucket)
+    hot = written_table(hot_keys(large, large_key, rows_per_bucket), "hot-keys")
 
     tagged_large = large.join(hot, large[large_key] == hot[_HOT_KEY], "left").drop(_HOT_KEY)
     spread = F.floor(F.rand(seed) * F.col(_BUCKETS)).cast("int")

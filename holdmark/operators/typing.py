@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import parse_amount, parse_iso_date, parse_number, parse_wide_amount
-from holdmark.schemas import AMOUNT, WIDE
+from holdmark.schemas import PRICE, WIDE
 
 
 def type_holdings(raw: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def type_quotes(raw: DataFrame) -> DataFrame:
     """
     return raw.select(
         parse_iso_date("Date").alias("Date"),
-        F.col("Stock_Price").try_cast(AMOUNT).alias("Stock_Price"),
+        F.col("Stock_Price").try_cast(PRICE).alias("Stock_Price"),
         F.col("News"),
         parse_number("Interest_Rate").alias("Interest_Rate"),
     )

@@ -34,7 +34,7 @@ from holdmark.operators.pricing import current_price_value, prices_as_of
 from holdmark.operators.typing import wide_columns
 from holdmark.operators.valuation import value_holdings
 from holdmark.rates import Rates
-from holdmark.schemas import AMOUNT, RATE_KINDS, STOCKS, VALUE, WIDE
+from holdmark.schemas import AMOUNT, PRICE, RATE_KINDS, STOCKS, VALUE, WIDE
 
 
 def valued_rows(holdings: DataFrame, quotes: DataFrame, as_of: DateLike, rates: Rates) -> DataFrame:
@@ -136,7 +136,7 @@ def owner_statistics(holdings: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     priced = attach_price(holdings.where(F.col("Client_Id").isNotNull()), quotes)
     kind, epoch_day = F.col("Asset"), F.unix_date("Date_Market_Value")
-    price, recorded = F.col("Stock_Price").cast(AMOUNT), F.col("Market_Value").cast(AMOUNT)
+    price, recorded = F.col("Stock_Price").cast(PRICE), F.col("Market_Value").cast(AMOUNT)
     # The same sums of what exact amounts can't hold, as doubles.
     wide = F.col(WIDE["Market_Value"])
     stats = {
@@ -186,7 +186,7 @@ def report_from_statistics(
     days = [to_date_value(d) for d in dates]
     dated = totals.withColumn("_date", F.explode(prices_as_of(quotes, days)))
     as_of_day = F.unix_date(F.col("_date.As_Of"))
-    price = F.col("_date.Price").cast(AMOUNT)
+    price = F.col("_date.Price").cast(PRICE)
 
     # Stocks are worth today's price each; they count as valued only when
     # there is a price.  Rate kinds count when their base is known.

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Recorded values and quote prices: up to 16 integer digits, 6 decimals.
+# Recorded values: up to 16 integer digits, 6 decimals.
 AMOUNT = T.DecimalType(22, 6)
+# Quote prices and base values: every BIGINT fits, beside every AMOUNT.
+PRICE = T.DecimalType(25, 6)
 # Recorded numbers that AMOUNT can't hold exactly are carried beside it as doubles, as are
 # their sums: for each money column, the column with that part.
 WIDE = {"Market_Value": "Wide_Value", "Current_Market_Value": "Current_Wide_Value"}

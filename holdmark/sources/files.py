@@ -128,12 +128,6 @@ def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     _swap_in(spark, new, path, f"{path.rstrip('/')}-replaced-{run}")
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``, on whichever file system it names."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def _swap_in(spark: SparkSession, new: str, path: str, old: str) -> None:
     """Give the folder new the name path; what had that name is called old from then on."""
     jvm = spark.sparkContext._jvm

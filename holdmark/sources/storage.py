@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -32,3 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the shared folder, for one run of one job."""
     return os.path.join(shared_folder(spark), "holdmark", f"{name}-{uuid.uuid4().hex}")
+
+
+def written_table(frame: DataFrame, name: str) -> DataFrame:
+    """The frame computed now and read back from Parquet, so that Spark plans with its true size.
+
+    Meant for small results, which are written as one file.
+    """
+    path = new_work_path(frame.sparkSession, name)
+    frame.coalesce(1).write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

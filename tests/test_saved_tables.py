@@ -45,6 +45,20 @@ def test_failed_delivery_leaves_the_register(spark, frames, tmp_path):
     assert sorted(map(str, read_register(spark, path).collect())) == before
 
 
+def test_stopped_delivery_loses_no_asset(spark, frames, tmp_path):
+    """A run that stops while it writes, whether its own assets or the merged register, leaves an incomplete version."""
+    path = str(tmp_path / "register")
+    update_register(path, type_holdings(frames.holdings(FIRST)), merge_every=3)
+    for version in (2, 3):
+        (tmp_path / "register" / f"all-{version}").mkdir()
+    for rows in (SECOND, [], FIRST):
+        update_register(path, type_holdings(frames.holdings(rows)), merge_every=3)
+        assert {r.Id for r in read_register(spark, path).collect()} == {1, 2, 3, 4}
+    assert sorted(tuple(r) for r in read_register(spark, path).collect()) == REGISTER
+    with pytest.raises(FileNotFoundError):
+        read_register(spark, str(tmp_path / "none"))
+
+
 def test_saved_reports(spark, frames, tmp_path):
     table, folder = f"reports_{uuid.uuid4().hex}", str(tmp_path / "reports")
     holders = frames.holders(GOLDEN_HOLDERS + [(3, "", None)])

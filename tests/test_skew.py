@@ -74,3 +74,23 @@ def test_switching_the_split_off_gives_the_same_rows(spark, data_root):
     ]:
         assert on.count() == off.count() > 0
         assert on.exceptAll(off).count() == 0 and off.exceptAll(on).count() == 0
+
+
+def test_holdings_are_never_shuffled_by_owner_alone(spark, data_root):
+    import os
+    import re
+
+    from holdmark import jobs
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20480", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for job in (jobs.attach_owner, jobs.project_holdings, jobs.valued_holdings):
+            plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+            dealt_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+            assert dealt_by and all(len(keys.split(", ")) == 2 for keys in dealt_by), plan
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)

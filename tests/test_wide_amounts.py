@@ -1,8 +1,11 @@
 """Recorded numbers of any length reach the rows and the totals."""
 
+import datetime as dt
+
 import pytest
 
 from holdmark.operators.typing import as_doubles, type_holdings, type_quotes
+from holdmark.plans.book import book_value_history, corrected_report
 from holdmark.plans.report import fluctuation_report, fluctuation_report_series, valued_holdings
 
 
@@ -35,3 +38,17 @@ def test_long_numbers_count_in_rows_and_totals(frames):
     assert report[1] == pytest.approx((base, base * 1.015, base * 0.015, 1.5))
     assert report[2] == pytest.approx((11.23456829, 11.23, 0.0, 0.0), abs=1e-2)
     assert report[2][0] == pytest.approx(11.23456829, rel=1e-12)
+
+
+def test_long_prices_reach_every_report(frames):
+    price = 9_000_000_000_000_000_001
+    holders = frames.holders([(1, "A", "B")])
+    quotes = type_quotes(frames.quotes([("2022-12-02", price, None, None), ("2022-12-03", 10**16, None, None)]))
+    holdings = type_holdings(frames.holdings([(1, 1, "Stocks", None, "2022-12-02"), (2, 1, "Cars", "10", "2022-12-03")]))
+    days = ("2022-12-12",)
+    report = fluctuation_report(holders, holdings, quotes, *days).first()
+    assert report.Market_Value == pytest.approx(price + 10) and report.Current_Market_Value == pytest.approx(10**16 + 9.64)
+    assert tuple(fluctuation_report_series(holders, holdings, quotes, days).drop("As_Of").first()) == tuple(report)
+    assert corrected_report(holders, holdings, quotes, *days).first().Market_Value == report.Market_Value
+    value = book_value_history(holdings, quotes, dt.date(2022, 12, 2), dt.date(2022, 12, 2)).first().Value
+    assert value == pytest.approx(price)
