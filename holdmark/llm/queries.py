@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdmark.llm import bpe, exact_dedup, language_model, line_dedup, packing, quality, secret_scan, sharding, simhash, toxicity
+from holdmark.llm import bpe, chat, exact_dedup, language_model, line_dedup, packing, quality, search, secret_scan, sharding, simhash, toxicity
 from holdmark.llm.text import whole_text
 
 SHARDS = 24
@@ -122,3 +126,37 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that the corpus gives away."""
+    return search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: digests of its turns and of the text that is learned."""
+    template = chat.INSTRUCTIONS
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean"
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(c.to_pylist() for c in batch.columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for conv_id, rows in groupby(turns(batches), key=lambda row: row[0]):
+            told, learned, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+            for _, segments, in_order in rows:
+                formatted = "".join(s["text"] for s in segments)
+                chars += len(formatted)
+                for role, text in template.parse(formatted):
+                    told.update(f"{role}\n{text}\n".encode())
+                    n_turns += 1
+                for text in (template.unescape(s["text"]) for s in segments if s["learned"]):
+                    learned.update(text.encode())
+                    loss_chars += len(text)
+            row = (conv_id, n_turns, told.hexdigest(), loss_chars, learned.hexdigest(), chars, in_order)
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row))])
+
+    # Each conversation's turns come one after the other, in their order.
+    return chat.format_conversations(conversations).select("conv_id", "segments", "in_order").mapInArrow(run, schema)
