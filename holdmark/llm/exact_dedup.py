@@ -1,7 +1,7 @@
 """Exact de-duplication with a separate way for texts that repeat very often.
 
-A frequent-items summary (Misra-Gries counters, kept per task and merged) names
-the digests that may be frequent.  Their true counts are then taken from all
+A frequent-items summary (Misra-Gries counters, kept per task and merged in two
+steps, so that no task gets those of all others) names the digests that may be frequent.  Their true counts are then taken from all
 rows, and this table of at most ``frequent`` rows is broadcast, so the copies of
 a hot text are settled where they are read.  All other digests are grouped by an
 ordinary shuffle, in which no group is large any more.
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from holdmark.llm.text import ascii_lower, whole_text, written_once
 
 
+#: Tasks that merge the summaries of others before the last one merges theirs.
+MERGERS = 256
+
+
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 1000, counters: int = 4096
 ) -> DataFrame:
@@ -29,9 +33,11 @@ def exact_duplicates(
     digests = written_once(
         docs.select(F.col(id_col).alias("id"), F.sha2(ascii_lower(whole_text(text_col)), 256).alias("digest"))
     )
-    maybe = digests.agg(F.expr(f"approx_top_k(digest, {frequent}, {counters})").alias("top")).select(
-        F.explode("top.item").alias("digest")
-    )
+    some = digests.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGERS)).alias("merger"))
+    merged = some.agg(F.expr(f"approx_top_k_accumulate(digest, {counters})").alias("summary"))
+    # Grouped, as there is nothing to combine in an empty table.
+    top = merged.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {frequent})").alias("top"))
+    maybe = top.select(F.explode("top.item").alias("digest"))
     group = (F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id"))
     winners = written_once(digests.join(F.broadcast(maybe), "digest", "left_semi").groupBy("digest").agg(*group))
     hot = digests.join(F.broadcast(winners), "digest")

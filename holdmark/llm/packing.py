@@ -5,7 +5,8 @@ over is cut into small pieces, and these are spread over windows by Karmarkar-Ka
 differencing: the two partial partitions with the largest imbalance are merged, the
 fullest windows of one with the emptiest of the other, until one partition is left.
 Its windows are nearly equal.  If the fullest does not fit, the same pieces are
-spread over one window more.
+spread over one window more.  Very small pieces are joined first, so that the number
+of partitions is bounded by the tokens in a block and not by its documents.
 
 Each task packs the rows that it reads, in blocks of a fixed size, so nothing is
 shuffled and a task that is run again gives a complete packing of the same rows.
@@ -30,6 +31,9 @@ from holdmark.llm.text import whole_text
 #: Windows that are filled together, and how many pieces at least go into a full one.
 BLOCK_WINDOWS, PIECES_PER_WINDOW = 512, 4
 
+#: A block is packed once it has so many pieces, even if they fill fewer windows.
+BLOCK_PIECES = 200_000
+
 
 def differencing(sizes: list[int], windows: int) -> tuple[np.ndarray, int]:
     """The window of each item, and the size of the fullest one."""
@@ -67,6 +71,16 @@ def near_equal_windows(sizes: list[int], capacity: int) -> np.ndarray:
         windows += 1
 
 
+def bundles(sizes: list[int], most: int) -> np.ndarray:
+    """The bundle of each item: neighbours are joined as long as they have at most this size together."""
+    of_item, bundle, filled = np.empty(len(sizes), np.int64), -1, most
+    for i, size in enumerate(sizes):
+        if filled + size > most:
+            bundle, filled = bundle + 1, 0
+        of_item[i], filled = bundle, filled + size
+    return of_item
+
+
 def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, path: str, length: int, end_id: int):
     bpe = encoder(path)
     sequence = TaskContext.get().partitionId() << 33
@@ -86,6 +100,12 @@ def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, path: str, len
         sequence += len(filled)
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
+    def spread() -> pa.RecordBatch:
+        sizes = [len(piece[2]) for piece in loose]
+        of_piece = bundles(sizes, most)
+        of_bundle = near_equal_windows(np.bincount(of_piece, sizes).astype(np.int64).tolist(), length)
+        return rows(loose, of_bundle[of_piece])
+
     waiting = 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -97,13 +117,13 @@ def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, path: str, len
             if len(whole) >= BLOCK_WINDOWS:
                 yield rows(whole, np.arange(len(whole)))
                 whole = []
-            if waiting >= BLOCK_WINDOWS * length:
-                yield rows(loose, near_equal_windows([len(p[2]) for p in loose], length))
+            if waiting >= BLOCK_WINDOWS * length or len(loose) >= BLOCK_PIECES:
+                yield spread()
                 loose, waiting = [], 0
     if whole:
         yield rows(whole, np.arange(len(whole)))
     if loose:
-        yield rows(loose, near_equal_windows([len(p[2]) for p in loose], length))
+        yield spread()
 
 
 def pack(

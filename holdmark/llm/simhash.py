@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdmark.llm.components import connected_components
 from holdmark.llm.text import whole_text, written_once
+from holdmark.operators.skew import split_hot_join
 
 BITS, SHINGLE_SEED, MAX_DISTANCE = 64, 42, 3
 
@@ -177,7 +178,8 @@ def near_duplicates(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = grouped.join(names, "component").select(F.col("fingerprint").alias("print"), "component_id")
+    # Copies of one page all have one fingerprint, so a common one is dealt over several tasks.
+    return split_hot_join(prints, named, "fingerprint", "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -33,7 +33,7 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 LEAST_LENGTH, LEAST_COUNT, COMMONER = 6, 5, 5
 
 #: Lists longer than this are dealt out once more.
-LONG_LIST = 10_000
+LONG_LIST = 250
 
 LAST_CHARACTER = "\U0010ffff"
 
@@ -51,6 +51,9 @@ def near_words(words: list[str]) -> Iterator[tuple[int, int]]:
             other = words[j]
             for d in range(shared[j], len(other)):
                 (before, same, after), letter = rows[d], other[d]
+                if not same and d < size and letter == word[d]:
+                    rows[d + 1] = rows[d] if d + 1 < size else (1, 0, 2)
+                    continue
                 row_before = min(before + (letter != word[d - 1]), same + 1) if 0 < d <= size else min(2, same + 1)
                 row_same = min(same + (letter != word[d]), after + 1, row_before + 1) if d < size else 2
                 row_after = min(after + (letter != word[d + 1]), row_same + 1) if d + 1 < size else 2
