@@ -36,7 +36,7 @@ def exact_duplicates(
     some = digests.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGERS)).alias("merger"))
     merged = some.agg(F.expr(f"approx_top_k_accumulate(digest, {counters})").alias("summary"))
     # Grouped, as there is nothing to combine in an empty table.
-    top = merged.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {frequent})").alias("top"))
+    top = merged.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {frequent})").alias("top"))
     maybe = top.select(F.explode("top.item").alias("digest"))
     group = (F.count(F.lit(1)).alias("group_size"), F.max("id").alias("keep_id"))
     winners = written_once(digests.join(F.broadcast(maybe), "digest", "left_semi").groupBy("digest").agg(*group))
