@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from holdmark.functions import valuation
 from holdmark.functions.parsing import as_of_column
-from holdmark.operators import aggregation, joins, pricing, quality
+from holdmark.operators import aggregation, joins, pricing, quality, registrations
 from holdmark.operators.typing import as_doubles, holdings_as_doubles, quotes_as_doubles, type_holdings
-from holdmark.plans import book
+from holdmark.plans import book, movements, statements
 from holdmark.plans import report as report_plan
 from holdmark.rates import Rates
 from holdmark.sources import files, synthetic, tables
@@ -183,6 +183,28 @@ def rate_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return book.rate_backtest(tables.read_holdings(spark, folder), Rates())
 
 
+def value_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each owner's total moved between the end of 2021 and the reporting date."""
+    holdings, quotes = tables.read_holdings(spark, folder), tables.read_quotes(spark, folder)
+    return movements.value_movements(holdings, quotes, dt.date(2021, 12, 31), REPORTING_DATE, Rates())
+
+
+def change_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How widely holders' changes spread by kind, on each date of the series and over all; from saved summaries."""
+    holders, holdings, quotes = _inputs(spark, folder)
+    out = new_work_path(spark, "change-summaries")
+    movements.change_summaries(holders, holdings, quotes, series_dates(), Rates()).write.partitionBy("As_Of").parquet(out)
+    return movements.change_spread(spark.read.parquet(out))
+
+
+def holder_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every holder's itemised statement and read them back."""
+    holders, holdings, quotes = _inputs(spark, folder)
+    out = new_work_path(spark, "statements")
+    statements.save_statements(statements.holder_statements(holders, holdings, quotes, REPORTING_DATE, Rates()), out, shelves=8)
+    return statements.read_statements(spark, out)
+
+
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as header CSV part files to a fresh shared folder and read it back."""
     out = new_work_path(spark, "report")
@@ -231,6 +253,16 @@ def unreadable_fields(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unreadable_fields(tables.read_raw_holdings(spark, folder), tables.read_raw_quotes(spark, folder))
 
 
+def double_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Full names under different holder ids that are equal or one typing slip apart."""
+    return registrations.double_registrations(tables.read_holders(spark, folder))
+
+
+def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded values so far from others of their kind that a typing slip is likely."""
+    return quality.implausible_values(read_holdings(spark, folder))
+
+
 # --- synthetic data ---------------------------------------------------------------
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from holdmark.functions.parsing import parse_iso_date, parse_number
 from holdmark.operators.aggregation import regroup_by_holder, sum_by
+from holdmark.operators.quantiles import exact_quantiles
 from holdmark.operators.skew import split_hot_join
-from holdmark.schemas import KNOWN_KINDS
+from holdmark.schemas import AMOUNT, KNOWN_KINDS, RATE_KINDS
 
 NO_OWNER = "no_owner"
 NO_DATE = "no_date"
@@ -160,3 +161,27 @@ def holder_summary(holders: DataFrame, holdings: DataFrame, quotes: DataFrame) -
     )
     per_owner = sum_by(flags, ["Client_Id"], SUMMARY_COUNTS)
     return regroup_by_holder(per_owner, holders, SUMMARY_COUNTS)
+
+
+def implausible_values(holdings: DataFrame) -> DataFrame:
+    """Recorded values far from others of their kind, with the limits of what is usual.
+
+    ``holdings`` has values as doubles.  Usual values lie within three times the distance of
+    the quartiles beyond them.  Only savings, cars and property have values of record.
+    """
+    recorded = holdings.where(F.col("Asset").isin(*RATE_KINDS) & F.col("Market_Value").isNotNull())
+    quartiles = exact_quantiles(recorded, "Asset", "Market_Value", (1, 3))
+    q1, q3 = (F.max(F.when(F.col("Quarter") == q, F.col("Quantile"))) for q in (1, 3))
+    low, high = F.col("q1"), F.col("q3")
+    limits = {}
+    for name, edge, step in (("Lowest_Usual", low, low - high), ("Highest_Usual", high, high - low)):
+        # In decimals where they fit, so that a value equal to a limit is equal as a double too.
+        exact = [c.try_cast(AMOUNT) for c in (low, high)]
+        exact_edge, exact_step = (exact[0], exact[0] - exact[1]) if name == "Lowest_Usual" else (exact[1], exact[1] - exact[0])
+        limits[name] = F.coalesce((exact_edge + 3 * exact_step).cast("double"), edge + 3 * step)
+    usual = quartiles.groupBy("Asset").agg(q1.alias("q1"), q3.alias("q3")).select("Asset", *[c.alias(n) for n, c in limits.items()])
+    # One row for each kind, so it is always small.
+    checked = recorded.join(F.broadcast(usual), "Asset")
+    return checked.where((F.col("Market_Value") < F.col("Lowest_Usual")) | (F.col("Market_Value") > F.col("Highest_Usual"))).select(
+        "Id", "Client_Id", "Asset", "Date_Market_Value", "Market_Value", *limits
+    )
