@@ -189,6 +189,11 @@ def value_movements(spark: SparkSession, folder: str) -> DataFrame:
     return movements.value_movements(holdings, quotes, dt.date(2021, 12, 31), REPORTING_DATE, Rates())
 
 
+def report_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """What makes each holder's base total differ between the fluctuation report and the corrected one."""
+    return movements.report_differences(*_inputs(spark, folder), REPORTING_DATE, Rates())
+
+
 def change_spread(spark: SparkSession, folder: str) -> DataFrame:
     """How widely holders' changes spread by kind, on each date of the series and over all; from saved summaries."""
     holders, holdings, quotes = _inputs(spark, folder)
