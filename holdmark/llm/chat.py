@@ -58,24 +58,30 @@ class Template:
     def marks(self) -> frozenset[str]:
         return frozenset({m for marks in (*self.roles.values(), self.other) for m in (marks.before, marks.after)} | {self.says})
 
-    @cached_property
-    def _escaped(self) -> re.Pattern:
-        """Marks with any number of backslashes after their first character."""
-        return re.compile("|".join(rf"(?<={re.escape(m[0])})(?=\\*{re.escape(m[1:])})" for m in sorted(self.marks)))
+    def _begun(self, then: str) -> re.Pattern:
+        """The first character of every mark in a text, followed by ``then`` and any number of backslashes before the rest."""
+        rests: dict[str, list[str]] = {}
+        for mark in sorted(self.marks):
+            rests.setdefault(mark[0], []).append(re.escape(mark[1:]))
+        return re.compile("|".join(rf"{re.escape(first)}{then}(?=\\*(?:{'|'.join(rest)}))" for first, rest in rests.items()))
 
     @cached_property
     def _plain(self) -> re.Pattern:
-        return re.compile("|".join(rf"(?<={re.escape(m[0])})\\(?=\\*{re.escape(m[1:])})" for m in sorted(self.marks)))
+        return self._begun("")
+
+    @cached_property
+    def _escaped(self) -> re.Pattern:
+        return self._begun(r"\\")
 
     @cached_property
     def _mark(self) -> re.Pattern:
         return re.compile("(" + "|".join(re.escape(m) for m in sorted(self.marks)) + ")")
 
     def escape(self, text: str) -> str:
-        return self._escaped.sub(r"\\", text)
+        return self._plain.sub(lambda first: first[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
-        return self._plain.sub("", text)
+        return self._escaped.sub(lambda first: first[0][:-1], text)
 
     def turn(self, role: str, text: str) -> list[tuple[str, bool]]:
         """The segments of one turn, each with its loss flag."""
