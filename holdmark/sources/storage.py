@@ -37,8 +37,8 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def written_table(frame: DataFrame, name: str) -> DataFrame:
     """The frame computed now and read back from Parquet, so that Spark plans with its true size.
 
-    Meant for small results, which are written as one file.
+    Meant for small results, which are written as one file; the work before that stays spread out.
     """
     path = new_work_path(frame.sparkSession, name)
-    frame.coalesce(1).write.parquet(path)
+    frame.repartition(1).write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
