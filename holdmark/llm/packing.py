@@ -31,6 +31,9 @@ from holdmark.llm.text import whole_text
 #: Windows that are filled together, and how many pieces at least go into a full one.
 BLOCK_WINDOWS, PIECES_PER_WINDOW = 512, 4
 
+#: Pieces are joined as long as they have at most this part of a window together.
+TINY = 16
+
 #: A block is packed once it has so many pieces, even if they fill fewer windows.
 BLOCK_PIECES = 200_000
 
@@ -102,7 +105,7 @@ def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, path: str, len
 
     def spread() -> pa.RecordBatch:
         sizes = [len(piece[2]) for piece in loose]
-        of_piece = bundles(sizes, most)
+        of_piece = bundles(sizes, length // TINY)
         of_bundle = near_equal_windows(np.bincount(of_piece, sizes).astype(np.int64).tolist(), length)
         return rows(loose, of_bundle[of_piece])
 
