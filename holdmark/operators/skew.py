@@ -8,12 +8,9 @@ rows, whatever their share.  Each hot key's large-side rows are spread
 over ``ceil(count / rows_per_bucket)`` buckets and its small-side rows are
 copied into every bucket; the join then matches on the key and the bucket.
 
-The table of hot keys is computed when the join is built, and read back from
-the shared folder: only then does Spark know that it is small and broadcasts
-it.  Planned as a subquery it would look as large as the large side, and all
-rows would first be shuffled by the very key that is to be split.  With at most
-one row per ``rows_per_bucket`` large-side rows it stays small; should it ever
-outgrow Spark's broadcast limit, Spark shuffles for it.
+The table of hot keys has at most ``MOST_HOT`` rows, so it is safe to broadcast, and no
+row is shuffled by the very key that is to be split.  If more keys are hot, those with the
+most rows are split, and each of the others has less than one in ``MOST_HOT`` of all rows.
 
 Every bucket holds all of the key's small-side rows, so whichever bucket a
 large-side row lands in it meets exactly the partners a plain join would
@@ -32,9 +29,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdmark.sources.storage import written_table
-
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+MOST_HOT = 10_000
 
 _BUCKETS = "_hot_buckets"
 _SALT = "_hot_salt"
@@ -46,11 +42,12 @@ def hot_keys(
     key: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Hot keys of ``df`` with the number of buckets each needs."""
+    """Hot keys of ``df``, at most ``MOST_HOT``, with the number of buckets each needs."""
     if rows_per_bucket < 1:
         raise ValueError("rows_per_bucket must be positive")
     counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(_HOT_KEY)).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") >= rows_per_bucket)
+    # In a full order, so that every use of the table sees the same keys.
+    hot = counts.where(F.col("_rows") >= rows_per_bucket).orderBy(F.desc("_rows"), _HOT_KEY).limit(MOST_HOT)
     return hot.select(_HOT_KEY, F.ceil(F.col("_rows") / rows_per_bucket).cast("int").alias(_BUCKETS))
 
 
@@ -87,7 +84,7 @@ def split_hot_join(
 
 
 def _salted_join(large, small, large_key, small_key, how, rows_per_bucket, seed):
-    hot = written_table(hot_keys(large, large_key, rows_per_bucket), "hot-keys")
+    hot = F.broadcast(hot_keys(large, large_key, rows_per_bucket))
 
     tagged_large = large.join(hot, large[large_key] == hot[_HOT_KEY], "left").drop(_HOT_KEY)
     spread = F.floor(F.rand(seed) * F.col(_BUCKETS)).cast("int")

@@ -89,8 +89,11 @@ def test_holdings_are_never_shuffled_by_owner_alone(spark, data_root):
             spark.conf.set(k, v)
         for job in (jobs.attach_owner, jobs.project_holdings, jobs.valued_holdings):
             plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
-            dealt_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
-            assert dealt_by and all(len(keys.split(", ")) == 2 for keys in dealt_by), plan
+            lines = plan.splitlines()
+            dealt = [(re.search(r"Exchange hashpartitioning\((.*?), \d+\)", line), below) for line, below in zip(lines, lines[1:])]
+            # What is shuffled by one key are the counts that tell which owners are hot.
+            rows = [found[1].split(", ") for found, below in dealt if found and "partial_count" not in below]
+            assert rows and all(len(keys) == 2 for keys in rows), plan
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
