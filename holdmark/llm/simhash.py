@@ -174,11 +174,14 @@ def near_duplicates(
         _links(_buckets(crowded, masks(16, MAX_DISTANCE)), MAX_DISTANCE)
     )
     linked = connected_components(links)
-    grouped = each.join(linked, each["fingerprint"] == linked["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    grouped = written_once(
+        each.join(linked, each["fingerprint"] == linked["node"], "left").select(
+            "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+        )
     )
-    names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "component").select(F.col("fingerprint").alias("print"), "component_id")
+    names = grouped.groupBy(F.col("component").alias("name")).agg(F.min("first").alias("component_id"))
+    # A group can hold very many fingerprints, so it is dealt over several tasks as well.
+    named = split_hot_join(grouped, names, "component", "name").select(F.col("fingerprint").alias("print"), "component_id")
     # Copies of one page all have one fingerprint, so a common one is dealt over several tasks.
     return split_hot_join(prints, named, "fingerprint", "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
