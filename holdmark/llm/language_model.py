@@ -153,7 +153,7 @@ class Model:
         pairs = as_table(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pair-counts")
         sizes = {r["n"]: r["count"] for r in pairs.where("n IN (1, 2)").groupBy("n").count().collect()}
         once, twice = sizes.get(1, 0), sizes.get(2, 0)
-        self.discount = (once + 0.5) / (once + 2 * twice + 1)
+        self.discount, self.parent_tables = (once + 0.5) / (once + 2 * twice + 1), 0.0
         seldom = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double"))
         often = pairs.where("n > 1").withColumn("tables", F.lit(1.0))
         self._total(seldom.unionByName(often))
@@ -174,14 +174,15 @@ class Model:
         whole = words.agg(F.count(F.lit(1)).alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "served")]).first()
         self.n_words, self.n_tokens = whole["words"], int(whole["n"])
         base, d = 1 / (self.n_words + 1), self.discount
-        new = F.lit((STRENGTH + d * self.n_words) * base)
+        self.parent_tables = max(self.parent_tables, self.n_words)  # from the last round; at first one for each word
+        new = F.lit((STRENGTH + d * self.parent_tables) * base)
         rows = words.select("*", F.round("served").cast("long").alias("customers"), new.alias("new"))
         seated = rows.select("word", "n", "followers", "served", "customers", "new").mapInArrow(
             _seated(d), "word long, n long, followers double, served double, tables double"
         )
         seated = as_table(seated, "word-tables")
-        tables = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-        rest, total = (STRENGTH + d * tables) * base, float(whole["served"]) + STRENGTH
+        self.parent_tables = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+        rest, total = (STRENGTH + d * self.parent_tables) * base, float(whole["served"]) + STRENGTH
         self.words = seated.select("word", "n", "followers", ((F.col("served") - d * F.col("tables") + rest) / total).alias("p"))
         self.unknown = rest / total
 
