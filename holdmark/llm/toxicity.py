@@ -110,12 +110,11 @@ def best_cut(found: np.ndarray, label: np.ndarray, stands_for: np.ndarray) -> fl
     return float(ordered[best] + ordered[best + 1]) / 2 if best + 1 < len(found) else 0.5
 
 
-def fit_chain(texts: list[str], labels: np.ndarray, stands_for: np.ndarray) -> dict[bytes | str, list[float]]:
+def fit_chain(found: list[set[bytes]], labels: np.ndarray, stands_for: np.ndarray) -> dict[bytes | str, list[float]]:
     """For each word, BIAS and each label's number: its weight in the model of each label; for CUT the labels' least probabilities.
 
-    Each row stands for so many labelled rows.
+    found has the different words of each row, and each row stands for so many labelled rows.
     """
-    found = [words_of(text) for text in texts]
     seen = Counter(word for words in found for word in words)
     vocabulary = sorted(w for w, n in seen.items() if n >= LEAST_ROWS)
     number = {word: i for i, word in enumerate(vocabulary)}
@@ -124,11 +123,11 @@ def fit_chain(texts: list[str], labels: np.ndarray, stands_for: np.ndarray) -> d
     vocabulary = [w for w, told in zip(vocabulary, telling(found, vocabulary, labels)) if told]
     number = {word: i for i, word in enumerate(vocabulary)}
     rows = Rows([numbered(words, number) for words in found])
-    fold = np.arange(len(texts)) % FOLDS
-    extra = np.ones((len(texts), 1))
+    fold = np.arange(len(found)) % FOLDS
+    extra = np.ones((len(found), 1))
     models, cuts = [], []
     for label in labels.T:
-        ahead = np.zeros(len(texts))
+        ahead = np.zeros(len(found))
         for k in range(FOLDS):
             part = fit(rows, extra, label, (fold != k) * stands_for, len(vocabulary))
             score = rows.dot(part[: len(vocabulary)]) + extra @ part[len(vocabulary) :]
@@ -166,21 +165,32 @@ def train(
             sample = sample.unionByName(some.withColumn("stands_for", F.lit(group["count"] / n)))
     rows = docs.select(F.col(id_col), whole_text(text_col).alias("body")).join(F.broadcast(sample), id_col)
 
+    numbers = [T.StructField(c, T.DoubleType()) for c in (*chain, "stands_for")]
+    read = T.StructType([T.StructField("words", T.ArrayType(T.BinaryType())), *numbers])
+
+    def different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where a text is read, so that long ones reach the fitting task as their different words only."""
+        arrow = to_arrow_schema(read)
+        for batch in batches:
+            words = pa.array([list(words_of(text.as_py())) for text in batch.column(0)], arrow.field(0).type)
+            yield pa.RecordBatch.from_arrays([words, *batch.columns[1:]], schema=arrow)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks = [], []
+        found, marks = [], []
         for batch in batches:
-            texts += batch.column(0).to_pylist()
+            found += map(set, batch.column(0).to_pylist())
             marks += zip(*[column.to_pylist() for column in batch.columns[1:]])
-        if texts:
+        if found:
             *labels, stands_for = np.array(marks).T
-            model = fit_chain(texts, np.stack(labels, axis=1), stands_for)
+            model = fit_chain(found, np.stack(labels, axis=1), stands_for)
             names = [n if isinstance(n, bytes) else n.encode() for n in model]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.binary()), pa.array(list(model.values()), pa.list_(pa.float64()))],
                 schema=to_arrow_schema(WEIGHTS),
             )
 
-    fitted = rows.select("body", *chain, "stands_for").repartition(1).mapInArrow(run, WEIGHTS)
+    words = rows.select("body", *chain, "stands_for").mapInArrow(different_words, read)
+    fitted = words.repartition(1).mapInArrow(run, WEIGHTS)
     return {bytes(row["name"]): np.array(row["weights"]) for row in fitted.collect()}
 
 
