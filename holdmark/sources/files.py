@@ -7,9 +7,9 @@ ends both read the same.
 
 CSV follows RFC 4180: fields holding commas, quotes or line ends are quoted
 and quotes inside them are doubled.  A quoted line end needs ``multiLine``
-parsing, which reads each file in one task, so large inputs should come as many
-files.  Callers who know that no field holds a line end can switch it off, and
-then large files are split too.
+parsing, which reads each file in one task.  So the lines are looked through first:
+where every line is a whole record, large files are split over tasks.  Callers who
+know that no field holds a line end can spare that pass.
 """
 
 from __future__ import annotations
@@ -38,9 +38,12 @@ def _read_csv(
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", multi_line)
         .options(**_CSV_QUOTING)
     )
+    if multi_line and not options and _lines_are_records(spark, path):
+        reader = reader.option("lineSep", "\n")
+    else:
+        reader = reader.option("multiLine", multi_line)
     if options:
         reader = reader.options(**options)
     df = reader.csv(path)
@@ -52,6 +55,18 @@ def _read_csv(
     return df
 
 
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether no record of these files goes on over a line end, and so each line can be parsed alone.
+
+    Quotes come in pairs within a record, so a line with an odd number of them is not a whole one.
+    Lines of white space only, or with a carriage return inside, are left to the parser of whole files too.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    unclear = (quotes % 2 == 1) | line.rlike(r"\r(?!\z)") | line.rlike(r"\A\s+\z")
+    return spark.read.option("lineSep", "\n").text(path).where(unclear).isEmpty()
+
+
 def read_holders_csv(
     spark: SparkSession,
     path: str,
