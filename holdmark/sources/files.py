@@ -40,10 +40,8 @@ def _read_csv(
         .option("mode", "PERMISSIVE")
         .options(**_CSV_QUOTING)
     )
-    if multi_line and not options and _lines_are_records(spark, path):
-        reader = reader.option("lineSep", "\n")
-    else:
-        reader = reader.option("multiLine", multi_line)
+    whole_files = multi_line and (bool(options) or not _lines_are_records(spark, path))
+    reader = reader.option("multiLine", whole_files)
     if options:
         reader = reader.options(**options)
     df = reader.csv(path)

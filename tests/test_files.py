@@ -200,7 +200,7 @@ def test_holdings_with_a_line_end_inside_quotes_stay_whole(spark, tmp_path):
 def test_csv_files_are_split_where_every_line_is_a_record(spark, tmp_path):
     # Made-up names; the second file has a line end inside a field.
     rows = "".join(f'{i},"Ana ""A""",Silva\r\n' for i in range(2000))
-    for name, more in (("plain", "7,Bo,Li\r\n"), ("broken", '7,"Bo\nBo",Li\r\n')):
+    for name, more in (("plain", "7,Bo,\r\n"), ("broken", '7,"Bo\nBo",\r\n')):
         (tmp_path / f"{name}.csv").write_bytes(("Id,Name,Surname\r\n" + rows + more).encode())
     saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
@@ -208,7 +208,7 @@ def test_csv_files_are_split_where_every_line_is_a_record(spark, tmp_path):
         plain, broken = [read_holders_csv(spark, str(tmp_path / f"{name}.csv")) for name in ("plain", "broken")]
         assert plain.rdd.getNumPartitions() > 1 and broken.rdd.getNumPartitions() == 1
         expected = [(i, 'Ana "A"', "Silva") for i in range(2000)]
-        assert sorted(map(tuple, plain.collect())) == sorted([*expected, (7, "Bo", "Li")])
-        assert sorted(map(tuple, broken.collect())) == sorted([*expected, (7, "Bo\nBo", "Li")])
+        assert sorted(map(tuple, plain.collect()), key=str) == sorted([*expected, (7, "Bo", None)], key=str)
+        assert sorted(map(tuple, broken.collect()), key=str) == sorted([*expected, (7, "Bo\nBo", None)], key=str)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
