@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from holdmark.operators.skew import hot_keys, split_hot_join
+from holdmark.operators.skew import hot_keys, in_bucket, keep_known, split_hot_join, written_hot_keys
 
 
 def make(spark):
@@ -97,3 +97,14 @@ def test_holdings_are_never_shuffled_by_owner_alone(spark, data_root):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_known_keys_spread_hot_ones(spark):
+    large = spark.range(4000).selectExpr("id AS Id", "IF(id % 4 = 0, id % 100, 7) AS Client_Id")
+    small = spark.createDataFrame([(7,), (7,), (8,), (500,)], "Id bigint")
+    hot = written_hot_keys(large, "Client_Id", rows_per_bucket=100)
+    kept = keep_known(large, small, "Client_Id", "Id", hot, spread_by="Id")
+    expected = large.where("Client_Id IN (7, 8)")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, expected.collect()))
+    dealt = in_bucket(large, "Client_Id", hot, "Id").where("Client_Id = 7").groupBy("_hot_salt").count().collect()
+    assert len(dealt) == 30 and max(r["count"] for r in dealt) < 300
