@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def test_spread_lies_within_its_bounds(odd):
             assert sum(c <= value + 1e-9 for c in own) >= (p - 1) / 100 * len(own)
 
 
+def test_spread_deals_each_valuation_once_for_all_dates(odd):
+    days = [dt.date(2022, 3, 31), DAY]
+    summaries = change_summaries(*odd, days)
+    plan = summaries._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(Client_Id" in plan and "hashpartitioning(As_Of" in plan
+    assert not re.search(r"hashpartitioning\(As_Of#\d+, Client_Id", plan)
+    holders, holdings, quotes = odd
+    few = holders, holdings.where("Id % 4 = 0"), quotes  # so few that the sketches are exact
+    assertDataFrameEqual(change_spread(change_summaries(*few, days, large_owner_rows=3)), change_spread(change_summaries(*few, days)), rtol=1e-9)
+
+
 def test_double_registrations(frames):
     # Made-up people: two registered twice, and typing slips of each sort.
     rows = [(1, "Ana", "Silva"), (2, " ana ", "SILVA"), (2, "Ana", "Silva"), (3, "Ana", "Sliva"), (4, "Anna", "Silva"), (5, "An", "Silv")]
