@@ -60,13 +60,15 @@ def test_spread_lies_within_its_bounds(odd):
             assert sum(c <= value + 1e-9 for c in own) >= (p - 1) / 100 * len(own)
 
 
-def test_spread_deals_each_valuation_once_for_all_dates(spark, frames):
+def test_spread_deals_each_valuation_once_for_all_dates(spark, frames, tmp_path):
     # Made-up holdings: 300 assets, some of them restated, of 50 owners, some of them unknown.
     holders = frames.holders([(i, "Ana", "Silva") for i in range(45)])
     rng, kinds = random.Random(5), ["Cars", "Savings", "Property", "Stocks"]
     first = dt.date(2022, 1, 1)
     rows = [(i % 300, rng.randrange(50), kinds[i % 4], str(100 + i), str(first + dt.timedelta(days=i % 290))) for i in range(400)]
-    tables_ = holders, type_holdings(frames.holdings(rows)), type_quotes(frames.quotes([("2022-01-01", 10, "", "1"), ("2022-06-01", 12, "", "1")]))
+    # From a file, as Spark knows how small that is, and so joins the prices where the valuations are.
+    frames.quotes([("2022-01-01", 10, "", "1"), ("2022-06-01", 12, "", "1")]).write.parquet(str(tmp_path / "quotes"))
+    tables_ = holders, type_holdings(frames.holdings(rows)), type_quotes(spark.read.parquet(str(tmp_path / "quotes")))
     days = [dt.date(2022, 3, 31), DAY]
     summaries = change_summaries(*tables_, days)
     plan = summaries._jdf.queryExecution().executedPlan().toString()
