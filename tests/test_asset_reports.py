@@ -16,7 +16,8 @@ from holdmark.plans.book import assets_on, corrected_report
 from holdmark.plans.movements import change_spread, change_summaries
 from holdmark.plans.statements import holder_statements, read_statement, read_statements, save_statements
 from holdmark.sources import tables
-from holdmark.streaming.corrected_stream import start_corrected_stream, stream_corrected_report
+from holdmark.sources.numbered import CHANGED, version_path
+from holdmark.streaming.corrected_stream import OWNERS, start_corrected_stream, stream_corrected_report
 
 DAY = dt.date(2022, 12, 12)
 
@@ -121,3 +122,20 @@ def test_corrected_stream_equals_the_batch_report(spark, data_root, odd, frames,
         arrived = arrived.unionByName(rows)
         expected = corrected_report(holders, type_holdings(arrived), quotes, DAY)
         assertDataFrameEqual(stream_corrected_report(spark, stream, holders), expected, rtol=0, atol=0)
+
+
+def test_corrected_stream_sums_anew_only_for_assets_delivered_again(spark, frames, tmp_path):
+    """New assets are added to what their owner had, so a batch costs what arrives and not what is known."""
+    quotes = type_quotes(frames.quotes([("2022-01-01", 10, None, None)]))
+    landing, stream = str(tmp_path / "landing"), str(tmp_path / "stream")
+    batches = [
+        [(i, i % 2, "Cars", "100", "2022-01-01") for i in range(6)],
+        [(6, 0, "Cars", "100", "2022-01-01"), (1, 1, "Cars", "50", "2022-02-01")],
+    ]
+    for i, rows in enumerate(batches):
+        frames.holdings(rows).coalesce(1).write.parquet(os.path.join(landing, f"arrival-{i}"))
+        start_corrected_stream(spark, os.path.join(landing, "*"), quotes, stream, DAY, available_now=True).awaitTermination()
+    last = spark.read.parquet(version_path(os.path.join(stream, OWNERS), CHANGED, 2))
+    assert {(r.Client_Id, r.anew, r.Valued_Assets, int(r.Market_Value)) for r in last.collect()} == {(0, False, 1, 100), (1, True, 3, 250)}
+    report = stream_corrected_report(spark, stream, frames.holders([(0, "A", "B"), (1, "C", "D")]))
+    assert {(r.Client_Id, r.Valued_Assets, r.Market_Value) for r in report.collect()} == {(0, 4, 400.0), (1, 3, 250.0)}
