@@ -19,6 +19,7 @@ from typing import Callable, Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from holdmark.schemas import HOLDERS, QUOTES_AS_TEXT, RAW_HOLDINGS, REPORT
 
@@ -97,9 +98,19 @@ def read_quotes_json(spark: SparkSession, path: str) -> DataFrame:
 
     Every field is read as text with a fixed schema (no inference, and a
     quoted rate stays exactly as written); ``Stock_Price`` is then typed as
-    an integer.  A JSON array spans many lines, so the file is parsed whole.
+    an integer.  Large files are split over tasks where a line ends with the end of
+    an element, if every piece is a list of whole elements.  Other files are parsed whole.
     """
-    raw = spark.read.schema(QUOTES_AS_TEXT).option("multiLine", True).json(path)
+    # JSON text holds no line end as it is, so this one is never inside a value.
+    piece = F.regexp_replace("value", r"\A\s*\[", "")
+    closed = F.concat(F.lit("["), piece, F.when(piece.rlike(r"\]\s*\z"), "").otherwise("}]"))
+    elements = F.from_json(closed, T.ArrayType(QUOTES_AS_TEXT))
+    pieces = spark.read.option("lineSep", "},\n").text(path).select(elements.alias("elements"))
+    unclear = F.coalesce(F.exists("elements", lambda e: e.isNull()), F.lit(True))
+    if pieces.where(unclear).isEmpty():
+        raw = pieces.select(F.inline("elements"))
+    else:
+        raw = spark.read.schema(QUOTES_AS_TEXT).option("multiLine", True).json(path)
     return raw.select(
         "Date",
         F.trim(F.col("Stock_Price")).try_cast("bigint").alias("Stock_Price"),

@@ -88,6 +88,23 @@ def test_quotes_json_array(spark, tmp_path):
     ]
 
 
+def test_quotes_json_is_split_over_tasks(spark, tmp_path):
+    """Made-up news with braces and line ends; elements that hold objects make the file be parsed whole."""
+    elements = [{"Date": f"day {i}", "Stock_Price": i, "News": 'a },\n    { "b" ]', "Interest_Rate": "0.1"} for i in range(2000)]
+    expected = [(e["Date"], e["Stock_Price"], e["News"], e["Interest_Rate"]) for e in elements]
+    path = write(tmp_path, "quotes.json", json.dumps(elements, indent=4))
+    nested = write(tmp_path, "nested.json", json.dumps([e | {"More": [{"x": 1}, {"x": [2]}]} for e in elements], indent=4))
+    compact = write(tmp_path, "compact.json", json.dumps(elements))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert read_quotes_json(spark, path).rdd.getNumPartitions() > 1
+        for each in (path, nested, compact):
+            assert sorted(map(tuple, read_quotes_json(spark, each).collect())) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert read_quotes_json(spark, write(tmp_path, "none.json", "[\n]\n")).count() == 0
+
+
 def test_write_report_round_trip_and_overwrite(spark, tmp_path):
     rows = [
         (1, "Ana", "Vell, Jr.", 12345678.9, 1.5, -0.25, None),
